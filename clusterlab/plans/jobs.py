@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.operators import dbscan as dbs
+from clusterlab.operators import kmeans as km
 from clusterlab.operators import matrix as mx
 from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
 from clusterlab.operators import profile as pf
 from clusterlab.operators import runs as rn
+from clusterlab.operators import svd
 from clusterlab.operators import vectors as vx
+from clusterlab.operators import ward
 from clusterlab.plans.context import Inputs
 from clusterlab.session import cut_lineage, fresh_path
 from clusterlab.sources import sinks
@@ -471,3 +474,70 @@ def single_dbscan_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("param_metric"),
     )
 
+
+
+# --- k-means ----------------------------------------------------------------------------------
+
+
+def kmeans_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible full-batch k-means on each study's svd_20 vectors, k in 2, 3, 5, 7."""
+    inp = Inputs(spark, base_dir)
+    assign, centres = km.kmeans_fixed_start(vx.representation(inp.valid, 20))
+    sinks.write_parquet(centres, fresh_path(spark, "kmeans_centres"))
+    return assign.select("study", "k", "row_id", "cluster")
+
+
+def kmeans_fixed_start_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same k-means on each study's scaled sparse rows (all kept columns)."""
+    inp = Inputs(spark, base_dir)
+    points = _sparse_study_rows(inp)
+    assign, centres = km.kmeans_fixed_start(points, dense=False, width=inp.n_kept)
+    sinks.write_parquet(centres, fresh_path(spark, "kmeans_centres"))
+    return assign.select("study", "k", "row_id", "cluster")
+
+
+# --- truncated SVD ----------------------------------------------------------------------------
+
+
+def svd_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leading singular values of the scaled matrix (uncentred) with explained variance; components stored."""
+    inp = Inputs(spark, base_dir)
+    k = min(100, inp.n_kept)
+    cells = cut_lineage(inp.scaled_cells)
+    sigma, vectors = svd.truncated_svd(cells, inp.n_kept, k)
+    var = svd.explained_variance(cells, sigma, vectors, inp.n_rows)
+    sinks.write_parquet(svd.components_frame(spark, vectors), fresh_path(spark, "svd_components"))
+    rows = [(i + 1, float(sigma[i]), float(var[i])) for i in range(len(sigma))]
+    return spark.createDataFrame(rows, "component int, singular_value double, explained_variance double")
+
+
+def svd_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every scaled row projected on the top three right singular vectors, with its class."""
+    inp = Inputs(spark, base_dir)
+    cells = cut_lineage(inp.scaled_cells)
+    _, vectors = svd.truncated_svd(cells, inp.n_kept, 3)
+    coords = svd.project(cells, svd.components_frame(spark, vectors), 3)
+    out = inp.row_labels.join(coords, "row_id", "left")
+    return out.select(
+        "row_id",
+        "label",
+        *[F.coalesce(F.col(f"c{i}"), F.lit(0.0)).alias(f"c{i}") for i in (1, 2, 3)],
+    )
+
+
+# --- Ward -------------------------------------------------------------------------------------
+
+
+def ward_agglomerative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ward clustering of each study's svd_20 vectors cut at k = 2, 3, 5, 7; the merge tree is stored."""
+    inp = Inputs(spark, base_dir)
+    tree, labels = ward.ward_tree(vx.representation(inp.valid, 20))
+    sinks.write_parquet(tree, fresh_path(spark, "ward_tree"))
+    return labels
+
+
+def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every Ward merge of each study's svd_20 vectors: step, height and size."""
+    inp = Inputs(spark, base_dir)
+    tree, _ = ward.ward_tree(vx.representation(inp.valid, 20))
+    return tree
