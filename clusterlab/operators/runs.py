@@ -26,7 +26,11 @@ RUNS_COLUMNS = (
 
 def load_run_metrics(raw: DataFrame) -> DataFrame:
     """Typed runs table: one row per (study, run_seq), NaN as NULL, integer parameters as int, run_id rebuilt."""
-    distinct = raw.dropDuplicates(["study", "run_seq"])
+    return typed_runs(raw.dropDuplicates(["study", "run_seq"]))
+
+
+def typed_runs(distinct: DataFrame) -> DataFrame:
+    """Row-by-row typing of raw metrics rows (works on streams too): NaN as NULL, ints, run_id."""
     cleaned = distinct.select(
         *[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c) for c in distinct.columns]
     )

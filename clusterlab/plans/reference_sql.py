@@ -431,7 +431,26 @@ SELECT q.study, q.run_key, r.silhouette FROM runs_ q
 LEFT JOIN (SELECT study, run_key, avg(s) AS silhouette FROM s GROUP BY ALL) r USING (study, run_key)
 WHERE q.run_key NOT LIKE '%full_sparse%'"""
 
+STREAMING_CLASS_COUNTS = f"WITH {_LABELS} SELECT label, count(*) AS n FROM labels GROUP BY label"
+
+STREAMING_CLUSTER_COUNTS = CLUSTER_COUNTS
+
+STREAMING_COLUMN_ACTIVITY = f"""
+WITH {_CELLS},
+cnt AS (SELECT feature, count(*) AS rows FROM cells GROUP BY feature)
+SELECT f.feature, coalesce(c.rows, 0) AS rows FROM feature_terms f LEFT JOIN cnt c USING (feature)"""
+
+STREAMING_RUN_LEADERBOARD = f"""
+WITH {_RUNS}, {_BEST_ARI}
+SELECT study, algorithm, representation, run_id, run_seq, value,
+       CAST(row_number() OVER (PARTITION BY study ORDER BY value DESC, run_seq) AS INTEGER) AS rank
+FROM best"""
+
 QUERIES = {
+    "streaming_class_counts": STREAMING_CLASS_COUNTS,
+    "streaming_cluster_counts": STREAMING_CLUSTER_COUNTS,
+    "streaming_column_activity": STREAMING_COLUMN_ACTIVITY,
+    "streaming_run_leaderboard": STREAMING_RUN_LEADERBOARD,
     "current_labels": CURRENT_LABELS,
     "matrix_profile": MATRIX_PROFILE,
     "class_distribution": CLASS_DISTRIBUTION,

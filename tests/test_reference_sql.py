@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from clusterlab.plans import jobs, reference_sql
+from clusterlab.streaming import jobs as streams
 from tests.compare import assert_same, duck_rows
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
 def test_job_matches_reference_sql(spark, sf001, name):
-    job = getattr(jobs, name)
+    job = getattr(streams, name) if name.startswith("streaming_") else getattr(jobs, name)
     expected = duck_rows(sf001, reference_sql.QUERIES[name])
     assert_same(job(spark, sf001), expected)
 
