@@ -541,3 +541,89 @@ def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     tree, _ = ward.ward_tree(vx.representation(inp.valid, 20))
     return tree
+
+
+# --- composed jobs ----------------------------------------------------------------------------
+
+SVD_RANKS = (100, 50, 20, 3, 2)
+
+
+def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The preprocessing job: mask and scaler on all rows, exact stratified sample, SVD on the sample.
+
+    Stores the scaler (with its mask), the scaled matrix, the sample, the components and the
+    sample's reductions. One SVD is fitted at the top rank; each lower rank is the leading part of it.
+    Returns the sample's rows with their reductions at every rank.
+    """
+    inp = Inputs(spark, base_dir)
+    sinks.write_parquet(inp.scales, fresh_path(spark, "scaler"))
+    sinks.write_parquet(inp.scaled, fresh_path(spark, "scaled_matrix"))
+    labelled = inp.row_labels.where(F.col("label").isNotNull())
+    counts = {r["label"]: int(r["n"]) for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sample = cut_lineage(pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts))
+    sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), fresh_path(spark, "sample"))
+    cells = cut_lineage(inp.scaled_cells.join(sample.select("row_id"), "row_id", "left_semi"))
+    top = min(SVD_RANKS[0], inp.n_kept)
+    _, vectors = svd.truncated_svd(cells, inp.n_kept, top)
+    components = svd.components_frame(spark, vectors)
+    sinks.write_parquet(components, fresh_path(spark, "svd_components"))
+    coords = svd.project(cells, components, top)
+    full = F.array(*[F.coalesce(F.col(f"c{i + 1}"), F.lit(0.0)) for i in range(top)])
+    reduced = sample.join(coords, "row_id", "left").select("row_id", "label", full.alias("features"))
+    stored = sinks.write_parquet(reduced, fresh_path(spark, "reductions"))
+    return stored.select(
+        "row_id", "label", *[F.slice("features", 1, k).alias(f"svd_{k}") for k in SVD_RANKS if k <= top]
+    )
+
+
+def build_sweep_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reporting job: writes every comparison table per study; returns rows written per table."""
+    inp = Inputs(spark, base_dir)
+    runs = cut_lineage(inp.runs)
+    chosen = rn.representative_runs(runs)
+    reports = {
+        "best_runs": rn.best_run_per_group(runs),
+        "representative_runs": chosen,
+        "runtimes": rn.runtime_of_best_runs(runs),
+        "dbscan_grid": rn.dbscan_grid(runs),
+        "dbscan_heatmap": rn.dbscan_heatmap(runs),
+        "k_grid": rn.k_grid(runs),
+        "k_selection": rn.k_selection_curve(runs),
+        "captions": rn.run_captions(runs),
+        "class_projection": vx.class_projection(inp.valid, inp.current),
+        "cluster_projection": rn.cluster_projection(chosen, inp.assignments.withColumnRenamed("run_key", "run_id"), inp.valid),
+    }
+    written = None
+    for name, df in reports.items():
+        stored = sinks.write_parquet(df, fresh_path(spark, f"report_{name}"), ["study"])
+        counts = stored.groupBy("study").agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "study", "rows")
+        written = counts if written is None else written.unionByName(counts)
+    return written
+
+
+def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the fitted models as tables: scaler, SVD components, k-means centres, Ward trees, DBSCAN core points.
+
+    Returns one row per stored model table with its row count.
+    """
+    inp = Inputs(spark, base_dir)
+    svd20 = vx.representation(inp.valid, 20)
+    cells = cut_lineage(inp.scaled_cells.join(inp.study_rows.select("row_id").distinct(), "row_id", "left_semi"))
+    _, vectors = svd.truncated_svd(cells, inp.n_kept, min(100, inp.n_kept))
+    _, centres = km.kmeans_fixed_start(svd20)
+    tree, _ = ward.ward_tree(svd20)
+    counts = dbs.neighbour_counts(svd20, ["study"], list(dbs.EUCLIDEAN_EPS))
+    cores = dbs.core_points(counts, dbs.grid(dbs.EUCLIDEAN_EPS, dbs.MIN_SAMPLES)).where("is_core")
+    models = {
+        "scaler": inp.scales,
+        "svd_components": svd.components_frame(spark, vectors),
+        "kmeans_centres": centres,
+        "ward_tree": tree,
+        "dbscan_core_points": cores,
+    }
+    rows = []
+    for name, df in models.items():
+        path = fresh_path(spark, f"model_{name}")
+        stored = sinks.write_parquet(df, path)
+        rows.append((name, path, stored.count()))
+    return spark.createDataFrame(rows, "model string, path string, rows long")
