@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.operators import dbscan as dbs
+from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
 from clusterlab.operators import matrix as mx
 from clusterlab.operators import metrics as mt
@@ -627,3 +628,26 @@ def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = sinks.write_parquet(df, path)
         rows.append((name, path, stored.count()))
     return spark.createDataFrame(rows, "model string, path string, rows long")
+
+
+# --- Gaussian mixtures ------------------------------------------------------------------------
+
+
+def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-covariance mixtures per study on svd_100, svd_50 and svd_20 for k = 2, 3, 5, 7.
+
+    Starts come from the reproducible k-means; each row gets its most probable component. The
+    mixture parameters are stored as a model table.
+    """
+    inp = Inputs(spark, base_dir)
+    points = cut_lineage(vx.dense_representations(inp.valid))
+    starts, _ = km.kmeans_fixed_start(
+        points.withColumn("study", F.concat_ws("\u0001", "study", "representation")).drop("representation")
+    )
+    starts = starts.select(
+        F.split("study", "\u0001")[0].alias("study"), F.split("study", "\u0001")[1].alias("representation"),
+        "k", "row_id", "cluster",
+    )
+    labels, params = gmm.gaussian_mixture(points, starts)
+    sinks.write_parquet(params, fresh_path(spark, "gmm_params"))
+    return labels.select("study", "representation", "k", "row_id", "cluster")

@@ -46,3 +46,23 @@ def test_sampled_silhouette_equals_exact_for_small_runs(spark, sf001):
             assert r.silhouette_est is None
         else:
             assert r.silhouette_est == pytest.approx(exact[(r.study, r.run_key)], abs=1e-9)
+
+
+def test_gaussian_mixture_recovers_planted_blobs(spark):
+    from pyspark.sql import functions as F
+
+    from clusterlab.operators import gmm
+
+    rng = np.random.default_rng(3)
+    a = rng.normal(0.0, 0.3, (40, 3))
+    b = rng.normal(5.0, 0.5, (40, 3))
+    x = np.vstack([a, b])
+    rows = [("s", "svd_3", i, [float(v) for v in x[i]]) for i in range(80)]
+    points = spark.createDataFrame(rows, "study string, representation string, row_id long, features array<double>")
+    # a poor start: alternate rows between the two components
+    starts = points.select("study", "representation", F.lit(2).alias("k"), "row_id", (F.col("row_id") % 2).cast("int").alias("cluster"))
+    labels, params = gmm.gaussian_mixture(points, starts, block_rows=16)
+    got = [r.cluster for r in labels.orderBy("row_id").collect()]
+    assert len(set(got[:40])) == 1 and len(set(got[40:])) == 1 and got[0] != got[40]
+    weights = sorted(r.weight for r in params.collect())
+    assert weights == pytest.approx([0.5, 0.5])
