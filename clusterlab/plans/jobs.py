@@ -17,6 +17,7 @@ from clusterlab.operators import dbscan as dbs
 from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
 from clusterlab.operators import matrix as mx
+from clusterlab.operators import minibatch as mb
 from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
 from clusterlab.operators import profile as pf
@@ -651,3 +652,21 @@ def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     labels, params = gmm.gaussian_mixture(points, starts)
     sinks.write_parquet(params, fresh_path(spark, "gmm_params"))
     return labels.select("study", "representation", "k", "row_id", "cluster")
+
+
+# --- mini-batch k-means -----------------------------------------------------------------------
+
+
+def minibatch_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mini-batch k-means (k-means++ starts, ten of them, seed 42, batches of 1,024) on each study's
+    svd_100, svd_50 and svd_20 vectors for k = 2, 3, 5, 7; centres are stored as a model table."""
+    inp = Inputs(spark, base_dir)
+    points = vx.dense_representations(inp.valid).select(
+        F.concat_ws("|", "study", "representation").alias("group"), "row_id", "features"
+    )
+    labels, centres = mb.minibatch_kmeans(points)
+    sinks.write_parquet(centres, fresh_path(spark, "minibatch_centres"))
+    parts = F.split("group", "[|]")
+    return labels.select(
+        parts[0].alias("study"), parts[1].alias("representation"), "k", "row_id", "cluster"
+    )
