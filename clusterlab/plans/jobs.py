@@ -25,6 +25,7 @@ from clusterlab.operators import runs as rn
 from clusterlab.operators import svd
 from clusterlab.operators import vectors as vx
 from clusterlab.operators import ward
+from clusterlab.plans import sweep as sw
 from clusterlab.plans.context import Inputs
 from clusterlab.session import cut_lineage, fresh_path
 from clusterlab.sources import sinks
@@ -550,6 +551,25 @@ def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 SVD_RANKS = (100, 50, 20, 3, 2)
 
 
+def _reduce_sample(inp: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stratified sample of the labelled rows and its rank-100 SVD reduction (fitted on the sample).
+
+    Returns ``(sample, components, reduced)``; ``reduced`` is ``row_id, label, features``.
+    """
+    spark = inp.spark
+    labelled = inp.row_labels.where(F.col("label").isNotNull())
+    counts = {r["label"]: int(r["n"]) for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sample = cut_lineage(pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts))
+    cells = cut_lineage(inp.scaled_cells.join(sample.select("row_id"), "row_id", "left_semi"))
+    top = min(SVD_RANKS[0], inp.n_kept)
+    _, vectors = svd.truncated_svd(cells, inp.n_kept, top)
+    components = svd.components_frame(spark, vectors)
+    coords = svd.project(cells, components, top)
+    full = F.array(*[F.coalesce(F.col(f"c{i + 1}"), F.lit(0.0)) for i in range(top)])
+    reduced = cut_lineage(sample.join(coords, "row_id", "left").select("row_id", "label", full.alias("features")))
+    return sample, components, reduced
+
+
 def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The preprocessing job: mask and scaler on all rows, exact stratified sample, SVD on the sample.
 
@@ -560,24 +580,59 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     sinks.write_parquet(inp.scales, fresh_path(spark, "scaler"))
     sinks.write_parquet(inp.scaled, fresh_path(spark, "scaled_matrix"))
-    labelled = inp.row_labels.where(F.col("label").isNotNull())
-    counts = {r["label"]: int(r["n"]) for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    sample = cut_lineage(pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts))
+    sample, components, reduced = _reduce_sample(inp)
     sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), fresh_path(spark, "sample"))
-    cells = cut_lineage(inp.scaled_cells.join(sample.select("row_id"), "row_id", "left_semi"))
-    top = min(SVD_RANKS[0], inp.n_kept)
-    _, vectors = svd.truncated_svd(cells, inp.n_kept, top)
-    components = svd.components_frame(spark, vectors)
     sinks.write_parquet(components, fresh_path(spark, "svd_components"))
-    coords = svd.project(cells, components, top)
-    full = F.array(*[F.coalesce(F.col(f"c{i + 1}"), F.lit(0.0)) for i in range(top)])
-    reduced = sample.join(coords, "row_id", "left").select("row_id", "label", full.alias("features"))
     stored = sinks.write_parquet(reduced, fresh_path(spark, "reductions"))
+    top = min(SVD_RANKS[0], inp.n_kept)
     return stored.select(
         "row_id", "label", *[F.slice("features", 1, k).alias(f"svd_{k}") for k in SVD_RANKS if k <= top]
     )
 
 
+def run_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The experiment job: preprocess, then the default grid over svd_100/50/20 and the scaled sparse
+    sample; labels, configurations and the runs table are stored. Returns the runs table."""
+    inp = Inputs(spark, base_dir)
+    sample, _, reduced = _reduce_sample(inp)
+    study = "sweep"
+    valid = cut_lineage(reduced.select(F.lit(study).alias("study"), "row_id", "features"))
+    points = cut_lineage(vx.dense_representations(valid))
+    wanted = points.select("study", "representation").distinct().crossJoin(
+        spark.createDataFrame([(a,) for a in sorted(sw.FITTED)], "algorithm string")
+    )
+    dense_assign, times = sw.fit_dense(points, wanted)
+    sparse_rows = cut_lineage(inp.scaled_rows_of(sample))
+    sparse_points = cut_lineage(sparse_rows.select(F.lit(study).alias("study"), "row_id", "indices", "values"))
+    sparse_assign, sparse_times = sw.fit_sparse(sparse_points)
+    assign = dense_assign.unionByName(sparse_assign)
+    runs = sw.runs_table(assign, inp.current, valid, sparse_rows, {**times, **sparse_times})
+    return sw.store_runs(spark, assign, runs)
+
+
+def resume_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restart stopped sweeps: keep every stored run, fit only the grid runs a study is missing
+    (dense representations, from the study's stored reductions), and return the completed runs
+    table in grid order."""
+    inp = Inputs(spark, base_dir)
+    existing = inp.runs
+    grid = sw.grid_frame(spark)
+    studies = existing.select("study").distinct()
+    expected = studies.crossJoin(grid)
+    missing = expected.join(existing.select("study", "run_id"), ["study", "run_id"], "left_anti")
+    wanted = missing.where(F.col("algorithm").isin(*sorted(sw.FITTED)) & F.col("representation").isin(*sw.DENSE))
+    wanted = cut_lineage(wanted.select("study", "representation", "algorithm", "run_id"))
+    points = vx.dense_representations(inp.valid)
+    assign, times = sw.fit_dense(points, wanted.select("study", "representation", "algorithm").distinct())
+    assign = assign.join(wanted.select("study", F.col("run_id").alias("run_key")), ["study", "run_key"], "left_semi")
+    new_runs = sw.runs_table(assign, inp.current, inp.valid, None, times)
+    stored = sw.store_runs(spark, assign, new_runs)
+    combined = existing.drop("run_seq").unionByName(stored.drop("run_seq"))
+    ordered = combined.join(grid.select("run_id", F.col("run_seq").alias("grid_seq")), "run_id", "left")
+    seq = F.row_number().over(Window.partitionBy("study").orderBy(F.coalesce("grid_seq", F.lit(10**6)), "run_id")) - 1
+    return ordered.withColumn("run_seq", seq.cast("int")).select(*rn.RUNS_COLUMNS)
+
+
 def build_sweep_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reporting job: writes every comparison table per study; returns rows written per table."""
     inp = Inputs(spark, base_dir)

@@ -28,6 +28,7 @@ def build_session(master: str = "local[8]", app: str = "clusterlab", **conf: str
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -73,8 +74,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the checkpoint folder so later rounds start from stored data."""
-    checkpoint_dir(df.sparkSession)
+    """Materialise ``df`` into the checkpoint folder so later rounds start from stored data.
+
+    The stored relation keeps the partitioning of ``df``, so a following aggregate or join on
+    the same keys needs no new exchange. Checkpointed relations also keep the constraints of the
+    plan they came from; a union of such relations can fail to rewrite those constraints, so
+    constraint propagation (an optional optimisation) is turned off for sessions that cut lineage.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     return df.checkpoint(eager=True)
 
 
