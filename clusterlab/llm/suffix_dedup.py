@@ -3,13 +3,15 @@
 A string of ``length`` bytes is filed under the least hash of its shorter substrings, which depends on the string alone.
 Neighbouring strings mostly share that hash, so a text falls into stretches with one key each.
 
-1. Keys that stand in one document only are set aside; nothing under them can repeat.
-2. The other stretches go to the shard of their key, so that all places of a string meet in one shard.
-3. A shard sorts the suffixes of its stretches and takes their transform. Starting from the interval of all suffixes
+1. Equal copies of longer blocks (several stretches in a row) collapse to the first document that has the block. Each later
+   copy is covered as a whole and needs no search.
+2. Among the other stretches, keys that stand in one document only are set aside; nothing under them can repeat.
+3. The rest go to the shard of their key, so that all places of a string meet in one shard.
+4. A shard sorts the suffixes of its stretches and takes their transform. Starting from the interval of all suffixes
    (the empty string), every interval is extended backwards by one byte at a time, breadth first. A boundary that
    appears at step n parts suffixes that share n - 1 bytes. After ``length`` steps the intervals are the strings that
    count, and the search stops. In each, all places but those of the smallest document repeat.
-4. The covered bytes go back to their documents as spans.
+5. The covered bytes go back to their documents as spans.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +77,72 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return text, first - (ends - sizes)[text], count, least[first]
 
 
+def blocks(text: np.ndarray, key: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number the blocks of stretches: one begins with each text and at one key in eight. Also each text's first block."""
+    begins = np.concatenate([[True], (text[1:] != text[:-1]) | (key[1:] & np.uint64(7) == 0)])[: len(text)]
+    block = np.cumsum(begins) - 1
+    return block, np.searchsorted(text[begins], np.arange(n_texts + 1))
+
+
+def _copies(length: int):
+    """A row for each block. Within a batch, the smallest document with a block speaks for all; the others are copies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            batch = batch.take(pc.sort_indices(batch.column("doc")))
+            texts, ids = utf8(batch), batch.column("doc").to_pylist()
+            text, first, count, key = stretches(texts, length)
+            block, firsts = blocks(text, key, len(texts))
+            begins = np.flatnonzero(np.diff(block, prepend=-1))
+            ends = np.append(begins[1:], len(block)) - 1
+            seen: dict[bytes, int] = {}
+            digests, docs, copy = [], [], []
+            for k, start, stop in zip(text[begins].tolist(), first[begins].tolist(), (first[ends] + count[ends] + length - 1).tolist(), strict=True):
+                digest = xxhash.xxh3_128_digest(texts[k][start:stop])
+                digests.append(digest)
+                docs.append(ids[k])
+                copy.append(seen.setdefault(digest, ids[k]) < ids[k])
+            halves = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 2)
+            place = np.arange(len(begins)) - firsts[text[begins]]
+            docs, copy = np.array(docs, dtype=np.int64), np.array(copy, dtype=bool)
+            route = np.where(copy, halves[:, 0] ^ docs, halves[:, 0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(route), pa.array(halves[:, 1].copy()), pa.array(docs), pa.array(place, pa.int32()), pa.array(copy)],
+                names=["route", "rest", "doc", "place", "copy"],
+            )
+
+    return run
+
+
+def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the blocks that a smaller document has too. Rows come sorted by block and document."""
+    last, smallest = None, 0
+    for batch in batches:
+        asking = pc.invert(batch.column("copy"))
+        yield batch.filter(batch.column("copy")).select(["doc", "place"])
+        batch = batch.filter(asking)
+        if not batch.num_rows:
+            continue
+        route, rest, doc = (batch.column(c).to_numpy() for c in ("route", "rest", "doc"))
+        begins = np.flatnonzero(np.concatenate([[True], (route[1:] != route[:-1]) | (rest[1:] != rest[:-1])]))
+        firsts = doc[begins].copy()
+        if (route[0], rest[0]) == last:
+            firsts[0] = smallest
+        last, smallest = (route[-1], rest[-1]), firsts[-1]
+        yield batch.filter(pa.array(doc > np.repeat(firsts, np.diff(np.append(begins, len(doc)))))).select(["doc", "place"])
+
+
+def _copied(batch: pa.RecordBatch, block: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Which stretches lie in blocks that ``copied`` lists."""
+    listed = batch.column("copied")
+    sizes = pc.fill_null(pc.list_value_length(listed), 0).to_numpy(zero_copy_only=False)
+    marks = np.zeros(firsts[-1] + 1, dtype=bool)
+    marks[np.repeat(firsts[:-1], sizes) + pc.list_flatten(listed).to_numpy()] = True
+    return marks[block]
+
+
 def _ask(length: int):
-    """Rows that tell which keys stand in which documents.
+    """Rows that tell which keys stand in which documents, outside copied blocks.
 
     Within a batch, a key of several documents is known to be shared; each of them gets its answer at once, and one row
     speaks for all in the exchange by key. A very common key thus has one row per batch there.
@@ -85,74 +152,72 @@ def _ask(length: int):
         for batch in slices(batches):
             ids = batch.column("doc").to_numpy()
             text, _, _, key = stretches(utf8(batch), length)
-            doc = ids[text]
+            own = ~_copied(batch, *blocks(text, key, batch.num_rows))
+            key, doc = key[own], ids[text[own]]
             order = np.lexsort((doc, key))
             key, doc = key[order], doc[order]
             fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])[: len(key)]
             key, doc = key[fresh], doc[fresh]
             first = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
             shared = ~first | np.concatenate([~first[1:], [False]])[: len(key)]
-            signed = key.view(np.int64)
-            route = np.concatenate([signed[first], (key[shared] ^ doc[shared].view(np.uint64) * _ODD[1]).view(np.int64)])
+            route = np.concatenate([key[first], key[shared] ^ _spread(doc[shared])]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(route), pa.array(np.concatenate([signed[first], signed[shared]])), pa.array(np.concatenate([doc[first], doc[shared]])),
-                    pa.array(np.arange(len(route)) >= first.sum()),
-                ],
-                names=["route", "key", "doc", "shared"],
+                [pa.array(route), pa.array(np.concatenate([doc[first], doc[shared]])), pa.array(np.arange(len(route)) >= first.sum())],
+                names=["route", "doc", "shared"],
             )
 
     return run
 
 
+def _spread(doc: np.ndarray) -> np.ndarray:
+    return doc.view(np.uint64) * _ODD[1]
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass on the rows whose key another row has too. Rows at the edge of a batch pass unseen; a later step decides."""
     for batch in batches:
-        key = batch.column("route").to_numpy()
-        same = np.concatenate([[True], key[1:] == key[:-1], [True]])
-        found = batch.column("shared").to_numpy(zero_copy_only=False) | same[:-1] | same[1:] if len(key) else []
-        yield batch.select(["doc", "key"]).filter(pa.array(found, pa.bool_()))
+        if not batch.num_rows:
+            continue
+        route, doc = batch.column("route").to_numpy(), batch.column("doc").to_numpy()
+        shared = batch.column("shared").to_numpy(zero_copy_only=False)
+        same = np.concatenate([[True], route[1:] == route[:-1], [True]])
+        found = shared | same[:-1] | same[1:]
+        key = np.where(shared, route.view(np.uint64) ^ _spread(doc), route.view(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(key[found])], names=["doc", "key"])
 
 
 _STRETCH = "shard long, doc long, start long, stop long, bytes binary"
 
 
 def _send(length: int):
-    """Stretches under shared keys. One that a smaller document of the batch has too is settled here, without bytes."""
+    """Stretches under shared keys with their bytes, and copied blocks as spans without bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            batch = batch.take(pc.sort_indices(batch.column("doc")))
-            texts, ids = utf8(batch), batch.column("doc").to_pylist()
+            texts, ids = utf8(batch), batch.column("doc").to_numpy()
             text, first, count, key = stretches(texts, length)
-            shared = batch.column("keys")
-            begins = np.searchsorted(text, np.arange(len(texts) + 1))
-            seen: dict[bytes, int] = {}
-            rows: list[tuple[int, int, int, int, bytes | None]] = []
-            for k, doc in enumerate(ids):
-                known = shared[k].values
-                if known is None or not len(known):
-                    continue
-                mine = slice(begins[k], begins[k + 1])
-                hit = np.isin(key[mine], known.to_numpy().view(np.uint64))
-                settled: list[int] = []
-                for start, n, own in zip(first[mine][hit].tolist(), count[mine][hit].tolist(), key[mine][hit].view(np.int64).tolist(), strict=True):
-                    stop = start + n + length - 1
-                    part = texts[k][start:stop]
-                    if seen.setdefault(part, doc) < doc:
-                        if settled and start <= settled[1]:
-                            settled[1] = stop
-                        else:
-                            if settled:
-                                rows.append((doc ^ settled[0], doc, *settled, None))
-                            settled = [start, stop]
-                    else:
-                        rows.append((own, doc, start, stop, part))
-                if settled:
-                    rows.append((doc ^ settled[0], doc, *settled, None))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["shard", "doc", "start", "stop", "bytes"])
+            copied = _copied(batch, *blocks(text, key, len(texts)))
+            stop = first + count + length - 1
+            turns = np.flatnonzero(np.diff(np.concatenate([[0], np.where(copied, text + 1, 0), [0]])))
+            begins, ends = turns[np.append(copied, False)[turns]], turns[np.append(False, copied)[turns]] - 1
+            listed, begin = batch.column("keys"), np.searchsorted(text, np.arange(len(texts) + 1))
+            asked = np.zeros(len(text), dtype=bool)
+            for k in range(len(texts)):
+                known = listed[k].values
+                if known is not None and len(known):
+                    mine = slice(begin[k], begin[k + 1])
+                    asked[mine] = np.isin(key[mine], known.to_numpy().view(np.uint64))
+            sent = np.flatnonzero(asked & ~copied)
+            parts = [texts[k][a:b] for k, a, b in zip(text[sent].tolist(), first[sent].tolist(), stop[sent].tolist(), strict=True)]
+            rows = np.concatenate([sent, begins])
+            shard = np.concatenate([key[sent].view(np.int64), ids[text[begins]] ^ first[begins]])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(shard), pa.array(ids[text[rows]]), pa.array(first[rows]), pa.array(np.concatenate([stop[sent], stop[ends]])),
+                    pa.array([*parts, *[None] * len(begins)], pa.binary()),
+                ],
+                names=["shard", "doc", "start", "stop", "bytes"],
+            )
 
     return run
 
@@ -274,11 +339,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Null and empty texts have no bytes. A null ``doc_id`` counts as the smallest. Rows that share a ``doc_id`` are one
     document and keep what they share. Other columns are ignored.
     """
-    rows = ids_and_text(docs).select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    asked = rows.mapInArrow(_ask(length), "route long, key long, doc long, shared boolean")
+    rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+    found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, place int, copy boolean")
+    later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, place int")
+    copied = later.groupBy("doc").agg(F.collect_set("place").alias("copied"))
+    known = rows.join(copied, "doc", "left")
+    asked = known.mapInArrow(_ask(length), "route long, doc long, shared boolean")
     answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "doc long, key long")
     shared = answered.groupBy("doc").agg(F.collect_list("key").alias("keys"))
-    sent = rows.join(shared, "doc").select("doc", "text", "keys").mapInArrow(_send(length), _STRETCH)
+    sent = known.join(shared, "doc", "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
     spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, start long, stop long")
     removed = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
@@ -291,13 +360,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+                    batch.column("doc"), pa.array([len(t) for t in texts], pa.int64()),
                     pa.array([[{"start": a, "stop": b} for a, b in m] for m in merged], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                     pa.array(kept, pa.binary()),
                 ],
-                names=["doc_id", "n_bytes", "spans", "kept"],
+                names=["doc", "n_bytes", "spans", "kept"],
             )
 
-    return rows.join(removed, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
+    kept = rows.join(removed, "doc", "left").mapInArrow(
+        cut, "doc long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
     )
+    return kept.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
