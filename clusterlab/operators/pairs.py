@@ -57,7 +57,8 @@ def run_pairs(
     """
     ship_package(points.sparkSession)
     rows = pair_rows(assign_blocks(points, group_cols, block_size))
-    return rows.groupBy(*group_cols, "lo", "hi").applyInPandas(kernel, schema)
+    # A join may leave a whole group in one partition; each block pair needs a place of its own.
+    return rows.repartition(*group_cols, "lo", "hi").groupBy(*group_cols, "lo", "hi").applyInPandas(kernel, schema)
 
 
 # --- kernel helpers (run inside tasks) ---------------------------------------------------------

@@ -225,13 +225,12 @@ def run_configs(runs: DataFrame) -> DataFrame:
 
 
 def config_json(configs: DataFrame) -> DataFrame:
-    """One JSON object per run: algorithm, representation, input type and only the passed parameters.
+    """One row per run for a JSON writer: algorithm, representation, input type and the parameters.
 
-    ``to_json`` drops NULL struct fields, so parameters that were not passed are absent.
+    JSON writers leave out NULL fields, so parameters that were not passed are absent.
     """
     params = F.struct("n_clusters", "random_state", "eps", "min_samples", "metric")
-    doc = F.struct("algorithm", "representation", params.alias("params"), "input_type")
-    return configs.select("study", "run_id", F.to_json(doc).alias("config"))
+    return configs.select("study", "run_id", "algorithm", "representation", params.alias("params"), "input_type")
 
 
 def cluster_projection(chosen: DataFrame, assignments: DataFrame, valid: DataFrame) -> DataFrame:

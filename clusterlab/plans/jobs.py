@@ -17,6 +17,7 @@ from clusterlab.operators import dbscan as dbs
 from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
 from clusterlab.operators import matrix as mx
+from clusterlab.operators import birch
 from clusterlab.operators import minibatch as mb
 from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
@@ -27,7 +28,7 @@ from clusterlab.operators import vectors as vx
 from clusterlab.operators import ward
 from clusterlab.plans import sweep as sw
 from clusterlab.plans.context import Inputs
-from clusterlab.session import cut_lineage, fresh_path
+from clusterlab.session import cut_lineage, stored_path
 from clusterlab.sources import sinks
 
 # Loads at or after this instant are the late batch merged into the matrix built from earlier loads.
@@ -40,14 +41,14 @@ LATE_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 def current_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current catalogue record per row, stored as a table."""
     inp = Inputs(spark, base_dir)
-    return sinks.write_parquet(inp.current, fresh_path(spark, "current_labels"))
+    return sinks.write_parquet(inp.current, stored_path(spark, base_dir, "current_labels"))
 
 
 def load_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the labelled sparse matrix; invalid entries go to a quarantine table with their reason."""
     inp = Inputs(spark, base_dir)
-    sinks.write_parquet(mx.quarantined_entries(inp.entries, inp.width), fresh_path(spark, "quarantined_entries"))
-    return sinks.write_parquet(inp.matrix, fresh_path(spark, "term_matrix"))
+    sinks.write_parquet(mx.quarantined_entries(inp.entries, inp.width), stored_path(spark, base_dir, "quarantined_entries"))
+    return sinks.write_parquet(inp.matrix, stored_path(spark, base_dir, "term_matrix"))
 
 
 def matrix_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,28 +121,29 @@ def merge_late_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     changes = mx.late_changes(inp.entries, inp.width, LATE_CUTOFF)
     base_entries = inp.entries.where(F.col("loaded_at") < F.lit(LATE_CUTOFF))
-    stored = sinks.write_parquet(mx.cells(base_entries, inp.width), fresh_path(spark, "matrix_cells"))
-    stored_changes = sinks.write_parquet(changes, fresh_path(spark, "late_changes"))
-    sinks.write_parquet(mx.apply_changes(stored, stored_changes), fresh_path(spark, "matrix_cells"))
+    path = stored_path(spark, base_dir, "matrix_cells")
+    stored = sinks.write_parquet(mx.cells(base_entries, inp.width), path)
+    stored_changes = sinks.write_parquet(changes, stored_path(spark, base_dir, "late_changes"))
+    sinks.write_parquet(cut_lineage(mx.apply_changes(stored, stored_changes)), path)
     return stored_changes.select("row_id", "feature", "old_value", "new_value")
 
 
 def drop_empty_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The column mask, stored with the fitted scaler."""
     inp = Inputs(spark, base_dir)
-    model = sinks.write_parquet(inp.scales, fresh_path(spark, "scaler"))
+    model = sinks.write_parquet(inp.scales, stored_path(spark, base_dir, "scaler"))
     return pp.column_mask(model)
 
 
 def column_scales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted max-abs scaler, stored as a model table."""
     inp = Inputs(spark, base_dir)
-    return sinks.write_parquet(inp.scales, fresh_path(spark, "scaler"))
+    return sinks.write_parquet(inp.scales, stored_path(spark, base_dir, "scaler"))
 
 
 def scale_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
-    return sinks.write_parquet(inp.scaled, fresh_path(spark, "scaled_matrix"))
+    return sinks.write_parquet(inp.scaled, stored_path(spark, base_dir, "scaled_matrix"))
 
 
 def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +154,7 @@ def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     n = pp.sample_size(sum(counts.values()))
     sample = pp.stratified_sample(labelled, n, 42, counts)
     stored = sinks.write_parquet(
-        sample.join(inp.scaled_rows_of(sample), "row_id"), fresh_path(spark, "sample")
+        sample.join(inp.scaled_rows_of(sample), "row_id"), stored_path(spark, base_dir, "sample")
     )
     return stored.select("row_id", "label")
 
@@ -162,7 +164,7 @@ def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_reduced_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
-    sinks.write_parquet(vx.rejected_vectors(inp.reduced_vectors), fresh_path(spark, "rejected_vectors"))
+    sinks.write_parquet(vx.rejected_vectors(inp.reduced_vectors), stored_path(spark, base_dir, "rejected_vectors"))
     return inp.vector_status.select("study", "row_id", "width", "status")
 
 
@@ -178,7 +180,7 @@ def load_run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed runs table, stored as CSV with a header and read back."""
     inp = Inputs(spark, base_dir)
     runs = inp.runs
-    path = fresh_path(spark, "clustering_metrics_csv")
+    path = stored_path(spark, base_dir, "clustering_metrics_csv")
     sinks.write_csv(runs, path)
     return sinks.read_csv(spark, path, runs.schema)
 
@@ -198,7 +200,7 @@ def runtime_of_best_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def dbscan_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The DBSCAN parameter table, stored as one table per representation."""
     grid = rn.dbscan_grid(Inputs(spark, base_dir).runs)
-    return sinks.write_parquet(grid, fresh_path(spark, "dbscan_grid"), ["representation"])
+    return sinks.write_parquet(grid, stored_path(spark, base_dir, "dbscan_grid"), ["representation"])
 
 
 def dbscan_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,7 +210,7 @@ def dbscan_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 def k_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The choice-of-k table, stored as one table per algorithm."""
     grid = rn.k_grid(Inputs(spark, base_dir).runs)
-    return sinks.write_parquet(grid, fresh_path(spark, "k_grid"), ["algorithm"])
+    return sinks.write_parquet(grid, stored_path(spark, base_dir, "k_grid"), ["algorithm"])
 
 
 def k_selection_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def run_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_run_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each run's configuration; also written as one JSON object per run with only passed parameters."""
     configs = rn.run_configs(Inputs(spark, base_dir).runs)
-    sinks.write_json_lines(rn.config_json(configs), fresh_path(spark, "run_configs"))
+    sinks.write_json_lines(rn.config_json(configs), stored_path(spark, base_dir, "run_configs"))
     return configs
 
 
@@ -268,9 +270,9 @@ def write_cluster_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store every run's labels partitioned by study and run, then read the table back."""
     inp = Inputs(spark, base_dir)
     rows = inp.assignments.select("study", F.col("run_key").alias("run_id"), "row_id", "cluster")
-    path = fresh_path(spark, "cluster_assignments")
+    path = stored_path(spark, base_dir, "cluster_assignments")
     sinks.overwrite_partitions(rows, path, ["study", "run_id"])
-    return sinks.read_parquet(spark, path).select("study", "run_id", "row_id", "cluster")
+    return sinks.read_parquet(spark, path, rows.schema).select("study", "run_id", "row_id", "cluster")
 
 
 def runs_missing_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,7 +288,7 @@ def assignments_for_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     chosen = inp.runs.select("study", "run_id")
     missing = chosen.join(inp.stored_runs.withColumnRenamed("run_key", "run_id"), ["study", "run_id"], "left_anti")
     sinks.write_parquet(
-        missing.withColumn("error", F.lit("no stored labels for run")), fresh_path(spark, "assignment_errors")
+        missing.withColumn("error", F.lit("no stored labels for run")), stored_path(spark, base_dir, "assignment_errors")
     )
     assign = inp.assignments.withColumnRenamed("run_key", "run_id")
     return assign.join(chosen, ["study", "run_id"], "left_semi").select("study", "run_id", "row_id", "cluster")
@@ -444,8 +446,8 @@ def single_dbscan_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     labels, cores = dbs.dbscan(points, ["study"], [(1.0, 5)], with_core_points=True)
     key = "dbscan_svd_20_eps-1.0_min_samples-5"
     assign = cut_lineage(labels.select("study", F.lit(key).alias("run_key"), "row_id", "cluster"))
-    sinks.overwrite_partitions(assign, fresh_path(spark, "labels"), ["study", "run_key"])
-    sinks.write_parquet(cores.where("is_core").select("study", "row_id", "neighbours"), fresh_path(spark, "core_points"))
+    sinks.overwrite_partitions(assign, stored_path(spark, base_dir, "labels"), ["study", "run_key"])
+    sinks.write_parquet(cores.where("is_core").select("study", "row_id", "neighbours"), stored_path(spark, base_dir, "core_points"))
     config = spark.createDataFrame(
         [("dbscan", "svd_20", "dense", 1.0, 5)],
         "algorithm string, representation string, input_type string, eps double, min_samples int",
@@ -453,7 +455,7 @@ def single_dbscan_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     params = F.struct("eps", "min_samples").alias("params")
     sinks.write_json_lines(
         config.select(F.to_json(F.struct("algorithm", "representation", params, "input_type")).alias("config")),
-        fresh_path(spark, "config"),
+        stored_path(spark, base_dir, "config"),
     )
     scored = cut_lineage(mt.scored_rows(assign, inp.current, inp.valid, None))
     cont = mt.contingency_table(mt.labelled(assign, inp.current))
@@ -486,7 +488,7 @@ def kmeans_fixed_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible full-batch k-means on each study's svd_20 vectors, k in 2, 3, 5, 7."""
     inp = Inputs(spark, base_dir)
     assign, centres = km.kmeans_fixed_start(vx.representation(inp.valid, 20))
-    sinks.write_parquet(centres, fresh_path(spark, "kmeans_centres"))
+    sinks.write_parquet(centres, stored_path(spark, base_dir, "kmeans_centres"))
     return assign.select("study", "k", "row_id", "cluster")
 
 
@@ -495,7 +497,7 @@ def kmeans_fixed_start_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     points = _sparse_study_rows(inp)
     assign, centres = km.kmeans_fixed_start(points, dense=False, width=inp.n_kept)
-    sinks.write_parquet(centres, fresh_path(spark, "kmeans_centres"))
+    sinks.write_parquet(centres, stored_path(spark, base_dir, "kmeans_centres"))
     return assign.select("study", "k", "row_id", "cluster")
 
 
@@ -509,7 +511,7 @@ def svd_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = cut_lineage(inp.scaled_cells)
     sigma, vectors = svd.truncated_svd(cells, inp.n_kept, k)
     var = svd.explained_variance(cells, sigma, vectors, inp.n_rows)
-    sinks.write_parquet(svd.components_frame(spark, vectors), fresh_path(spark, "svd_components"))
+    sinks.write_parquet(svd.components_frame(spark, vectors), stored_path(spark, base_dir, "svd_components"))
     rows = [(i + 1, float(sigma[i]), float(var[i])) for i in range(len(sigma))]
     return spark.createDataFrame(rows, "component int, singular_value double, explained_variance double")
 
@@ -535,7 +537,7 @@ def ward_agglomerative(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ward clustering of each study's svd_20 vectors cut at k = 2, 3, 5, 7; the merge tree is stored."""
     inp = Inputs(spark, base_dir)
     tree, labels = ward.ward_tree(vx.representation(inp.valid, 20))
-    sinks.write_parquet(tree, fresh_path(spark, "ward_tree"))
+    sinks.write_parquet(tree, stored_path(spark, base_dir, "ward_tree"))
     return labels
 
 
@@ -578,12 +580,12 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the sample's rows with their reductions at every rank.
     """
     inp = Inputs(spark, base_dir)
-    sinks.write_parquet(inp.scales, fresh_path(spark, "scaler"))
-    sinks.write_parquet(inp.scaled, fresh_path(spark, "scaled_matrix"))
+    sinks.write_parquet(inp.scales, stored_path(spark, base_dir, "scaler"))
+    sinks.write_parquet(inp.scaled, stored_path(spark, base_dir, "scaled_matrix"))
     sample, components, reduced = _reduce_sample(inp)
-    sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), fresh_path(spark, "sample"))
-    sinks.write_parquet(components, fresh_path(spark, "svd_components"))
-    stored = sinks.write_parquet(reduced, fresh_path(spark, "reductions"))
+    sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), stored_path(spark, base_dir, "sample"))
+    sinks.write_parquet(components, stored_path(spark, base_dir, "svd_components"))
+    stored = sinks.write_parquet(reduced, stored_path(spark, base_dir, "reductions"))
     top = min(SVD_RANKS[0], inp.n_kept)
     return stored.select(
         "row_id", "label", *[F.slice("features", 1, k).alias(f"svd_{k}") for k in SVD_RANKS if k <= top]
@@ -652,7 +654,7 @@ def build_sweep_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     written = None
     for name, df in reports.items():
-        stored = sinks.write_parquet(df, fresh_path(spark, f"report_{name}"), ["study"])
+        stored = sinks.write_parquet(df, stored_path(spark, base_dir, f"report_{name}"), ["study"])
         counts = stored.groupBy("study").agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "study", "rows")
         written = counts if written is None else written.unionByName(counts)
     return written
@@ -680,7 +682,7 @@ def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     rows = []
     for name, df in models.items():
-        path = fresh_path(spark, f"model_{name}")
+        path = stored_path(spark, base_dir, f"model_{name}")
         stored = sinks.write_parquet(df, path)
         rows.append((name, path, stored.count()))
     return spark.createDataFrame(rows, "model string, path string, rows long")
@@ -705,7 +707,7 @@ def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
         "k", "row_id", "cluster",
     )
     labels, params = gmm.gaussian_mixture(points, starts)
-    sinks.write_parquet(params, fresh_path(spark, "gmm_params"))
+    sinks.write_parquet(params, stored_path(spark, base_dir, "gmm_params"))
     return labels.select("study", "representation", "k", "row_id", "cluster")
 
 
@@ -720,8 +722,36 @@ def minibatch_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.concat_ws("|", "study", "representation").alias("group"), "row_id", "features"
     )
     labels, centres = mb.minibatch_kmeans(points)
-    sinks.write_parquet(centres, fresh_path(spark, "minibatch_centres"))
+    sinks.write_parquet(centres, stored_path(spark, base_dir, "minibatch_centres"))
     parts = F.split("group", "[|]")
     return labels.select(
         parts[0].alias("study"), parts[1].alias("representation"), "k", "row_id", "cluster"
     )
+
+
+# --- BIRCH ------------------------------------------------------------------------------------
+
+
+def _dense_groups(inp: Inputs) -> DataFrame:
+    return vx.dense_representations(inp.valid).select(F.concat_ws("|", "representation", "study").alias("group"), "row_id", "features")
+
+
+def _named_groups(df: DataFrame, *columns) -> DataFrame:
+    parts = F.split("group", "[|]", 2)
+    return df.select(parts[1].alias("study"), parts[0].alias("representation"), *columns)
+
+
+def birch_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """BIRCH on each study's svd_100, svd_50 and svd_20 vectors for k = 2, 3, 5, 7; subclusters are stored."""
+    labels, found = birch.birch(_dense_groups(Inputs(spark, base_dir)))
+    sinks.write_parquet(_named_groups(found, "cid", "n", "mean", "radius"), stored_path(spark, base_dir, "birch_subclusters"))
+    return _named_groups(labels, "k", "row_id", "cluster")
+
+
+def birch_subclusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and greatest radius of the BIRCH subclusters of each study; the subclusters are stored."""
+    found = _named_groups(birch.subclusters(_dense_groups(Inputs(spark, base_dir))), "cid", "n", "mean", "radius")
+    stored = sinks.write_parquet(found, stored_path(spark, base_dir, "birch_subclusters"))
+    return stored.groupBy("study", "representation").agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_subclusters"), F.max("radius").alias("max_radius")
+    )

@@ -8,6 +8,7 @@ scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,10 +63,14 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    root = f"{base}/clusterlab-output-{uuid.uuid4().hex[:12]}"
-    spark.conf.set(OUTPUT_DIR_CONF, root)
-    return root
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/clusterlab-output"
+
+
+def stored_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where a job keeps a table that it derives from ``base_dir``: the same folder on every run."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{source}/{name}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

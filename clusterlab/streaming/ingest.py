@@ -3,10 +3,10 @@
 Every job follows one pattern. A streaming aggregation keeps the per-key state in Spark's
 checkpointed state store (no watermark: late records are never dropped, and a late older record
 loses to a newer one by the aggregate itself). Each micro-batch emits only the keys it changed
-(``update`` mode), and ``foreachBatch`` upserts them into a stored table whose files are
-partitioned by a hash bucket of the key, rewriting only the touched buckets. A re-run batch
-recomputes the same updates, and an upsert of final values is idempotent, so a stop and restart
-from the checkpoint gives the same stored table. The final answer is read from that table.
+(``update`` mode), and ``foreachBatch`` appends them to a stored table as a partition of their
+own. The latest batch of a key holds its current row. A re-run batch replaces its partition, and
+table and checkpoint have fixed places for each input folder, so a job that stops goes on where it
+was, and one that runs again takes in only new files.
 """
 
 from __future__ import annotations
@@ -15,14 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clusterlab.session import cut_lineage, fresh_path, is_directory, path_exists
+from clusterlab.session import is_directory, stored_path
 from clusterlab.sources import sinks
 from clusterlab.sources.tables import SCHEMAS, table_path
 
-BUCKETS = 16
-
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream over one input table's files, in file order, with the declared schema.
@@ -37,31 +34,19 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigge
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base_dir)
 
 
-def upsert(batch: DataFrame, path: str, keys: list[str], schema: StructType) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` in the stored table at ``path``.
-
-    Only the hash buckets that ``batch`` touches are read and rewritten (dynamic partition
-    overwrite), so a batch costs the size of its buckets, not of the table.
-    """
-    spark = batch.sparkSession
-    new = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int"))
-    if path_exists(spark, path):
-        touched = new.select("bucket").distinct()
-        old = spark.read.schema(schema.add("bucket", "int")).parquet(path).join(touched, "bucket", "left_semi")
-        merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    else:
-        merged = new
-    sinks.overwrite_partitions(cut_lineage(merged), path, ["bucket"])
-
-
 def run_upserting_stream(
     updates: DataFrame, keys: list[str], path: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Run ``updates`` (a streaming aggregation) to the end of the available input, upserting into ``path``."""
+    """Run ``updates`` (a streaming aggregation) to the end of the available input and return the current rows.
+
+    Each micro-batch appends the keys it changed as its own partition of ``path``; running a batch again replaces that
+    partition. Reading takes each key's row from its latest batch. Null keys are keys like others.
+    """
+    spark = updates.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        upsert(rows, path, keys, StructType(rows.schema.fields))
+        sinks.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), path, ["batch"])
 
     query = (
         updates.writeStream.outputMode("update")
@@ -71,7 +56,10 @@ def run_upserting_stream(
         .start()
     )
     query.awaitTermination()
-    return updates.sparkSession.read.parquet(path).drop("bucket")
+    stored = spark.read.parquet(path)
+    columns = [c for c in stored.columns if c != "batch"]
+    current = stored.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return current.select(*(F.col("row")[c].alias(c) for c in columns))
 
 
 def latest_cells_stream(entries: DataFrame, width: int) -> DataFrame:
@@ -95,7 +83,7 @@ def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stre
     """
     entries = stream_table(spark, base_dir, "term_entries")
     updates = latest_cells_stream(entries, width)
-    path = fresh_path(spark, name)
+    path = stored_path(spark, base_dir, name)
 
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select(
@@ -103,7 +91,7 @@ def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stre
             F.col("held.value").alias("value"),
         )
 
-    return run_upserting_stream(updates, ["row_id", "feature"], path, fresh_path(spark, name + "_ckpt"), flatten)
+    return run_upserting_stream(updates, ["row_id", "feature"], path, stored_path(spark, base_dir, name + "_ckpt"), flatten)
 
 
 def quarantine_stream(spark: SparkSession, base_dir: str, width: int) -> str:
@@ -112,12 +100,12 @@ def quarantine_stream(spark: SparkSession, base_dir: str, width: int) -> str:
 
     entries = stream_table(spark, base_dir, "term_entries")
     bad = entries.withColumn("reason", entry_reason(width)).where(F.col("reason").isNotNull())
-    path = fresh_path(spark, "stream_quarantine")
+    path = stored_path(spark, base_dir, "stream_quarantine")
     query = (
         bad.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
-        .option("checkpointLocation", fresh_path(spark, "stream_quarantine_ckpt"))
+        .option("checkpointLocation", stored_path(spark, base_dir, "stream_quarantine_ckpt"))
         .trigger(availableNow=True)
         .start()
     )
