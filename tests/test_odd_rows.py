@@ -21,7 +21,7 @@ def odd_dir(data_root):
 def test_job_runs_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     rows = df.collect()
-    assert rows is not None
+    assert rows and len(set(map(str, rows))) == len(rows)
 
 
 def test_matrix_keys_are_unique_on_odd_rows(spark, odd_dir):
