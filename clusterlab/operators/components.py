@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from clusterlab.session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame, key_cols: list[str]) -> DataFrame:
     """Label every vertex with the smallest id of its component.
@@ -25,7 +23,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, key_cols: list[s
     both = edges.select(*key_cols, "src", "dst").union(edges.select(*key_cols, F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
     labels = cut_lineage(vertices.select(*key_cols, "id", F.col("id").alias("comp")).distinct())
-    for _ in range(MAX_ROUNDS):
+    while True:  # labels only fall, so every round but the last makes progress
         nbr = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("comp", "c"), [*key_cols, "dst"])
         best = nbr.groupBy(*key_cols, F.col("src").alias("id")).agg(F.min("c").alias("m"))
         step = labels.join(best, [*key_cols, "id"], "left").select(
@@ -44,4 +42,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, key_cols: list[s
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.text import run_key_algorithm, run_key_representation
-from clusterlab.operators.pairs import DEFAULT_BLOCK_SIZE, pair_distances, run_pairs, stack
+from clusterlab.operators.pairs import DEFAULT_BLOCK_SIZE, distances, pair_distances, run_pairs, split_blocks, stack
 
 RUN = ["study", "run_key"]
 ABSENT = -2  # label of a row that is not part of a run
@@ -272,6 +272,23 @@ def _cluster_sums(d: np.ndarray, lab_from: np.ndarray, lab_to: np.ndarray, ids_f
     return out
 
 
+def _subset_sums(pdf: pd.DataFrame, metric: str, n_runs: int) -> list[pd.DataFrame]:
+    """Cluster sums of the chosen rows of two blocks; no other row's distances are computed."""
+    in_lo, in_hi, self_pair = split_blocks(pdf)
+    sides = [(pdf[in_lo], pdf[in_hi])] if self_pair else [(pdf[in_lo], pdf[in_hi]), (pdf[in_hi], pdf[in_lo])]
+    parts = []
+    for rows, others in sides:
+        keep = stack(rows["in_subset"], bool, n_runs)
+        chosen = keep.any(axis=1)
+        if not chosen.any() or others.empty:
+            continue
+        rows, ids = rows[chosen], rows["row_id"].to_numpy()[chosen]
+        d = distances(rows, others, metric)
+        d[ids[:, None] == others["row_id"].to_numpy()] = 0.0
+        parts += _cluster_sums(d, stack(rows["labels"], np.int64, n_runs), stack(others["labels"], np.int64, n_runs), ids, keep[chosen])
+    return parts
+
+
 def silhouette_sums(
     scored: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, subset: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -291,19 +308,16 @@ def silhouette_sums(
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         rep = pdf["representation"].iloc[0]
         metric = "sparse_euclidean" if rep == "full_sparse" else "euclidean"
-        left, right, d, self_pair = pair_distances(pdf, metric)
         n_runs = len(pdf["labels"].iloc[0])
-        lab_l = stack(left["labels"], np.int64, n_runs)
-        lab_r = lab_l if self_pair else stack(right["labels"], np.int64, n_runs)
         if "in_subset" in pdf.columns:
-            keep_l = stack(left["in_subset"], bool, n_runs)
-            keep_r = keep_l if self_pair else stack(right["in_subset"], bool, n_runs)
+            parts = _subset_sums(pdf, metric, n_runs)
         else:
-            keep_l = np.ones_like(lab_l, dtype=bool)
-            keep_r = np.ones_like(lab_r, dtype=bool)
-        parts = _cluster_sums(d, lab_l, lab_r, left["row_id"].to_numpy(), keep_l)
-        if not self_pair:
-            parts += _cluster_sums(d.T, lab_r, lab_l, right["row_id"].to_numpy(), keep_r)
+            left, right, d, self_pair = pair_distances(pdf, metric)
+            lab_l = stack(left["labels"], np.int64, n_runs)
+            lab_r = lab_l if self_pair else stack(right["labels"], np.int64, n_runs)
+            parts = _cluster_sums(d, lab_l, lab_r, left["row_id"].to_numpy(), np.ones_like(lab_l, dtype=bool))
+            if not self_pair:
+                parts += _cluster_sums(d.T, lab_r, lab_l, right["row_id"].to_numpy(), np.ones_like(lab_r, dtype=bool))
         if parts:
             out = pd.concat(parts, ignore_index=True)
         else:

@@ -112,7 +112,11 @@ def euclidean(a: np.ndarray, b: np.ndarray, chunk: int = 64) -> np.ndarray:
 
 def euclidean_gram(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances by the Gram identity, for wide (densified sparse) rows."""
-    sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
+    scale = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :]
+    sq = scale - 2.0 * (a @ b.T)
+    near = sq < 1e-9 * scale  # what is left here is mostly rounding, so take these from the differences
+    for i in np.flatnonzero(near.any(1)):
+        sq[i, near[i]] = ((a[i] - b[near[i]]) ** 2).sum(1)
     return np.sqrt(np.maximum(sq, 0.0))
 
 
@@ -125,6 +129,15 @@ def cosine_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1.0 - an @ bn.T
 
 
+def distances(left: pd.DataFrame, right: pd.DataFrame, metric: str, width: int | None = None) -> np.ndarray:
+    """Distances from every row of ``left`` to every row of ``right``."""
+    if metric == "euclidean":
+        return euclidean(dense_matrix(left["features"], width), dense_matrix(right["features"], width))
+    cols = used_columns(pd.concat([left["indices"], right["indices"]]))
+    a, b = (sparse_block(side["indices"], side["values"], cols) for side in (left, right))
+    return cosine_distance(a, b) if metric == "cosine" else euclidean_gram(a, b)
+
+
 def pair_distances(pdf: pd.DataFrame, metric: str, width: int | None = None):
     """Distances between the ``lo`` and ``hi`` rows of a pair group.
 
@@ -134,13 +147,7 @@ def pair_distances(pdf: pd.DataFrame, metric: str, width: int | None = None):
     m_lo, m_hi, self_pair = split_blocks(pdf)
     left = pdf[m_lo].reset_index(drop=True)
     right = left if self_pair else pdf[m_hi].reset_index(drop=True)
-    if metric == "euclidean":
-        d = euclidean(dense_matrix(left["features"], width), dense_matrix(right["features"], width))
-    else:
-        cols = used_columns(pd.concat([left["indices"], right["indices"]]))
-        a = sparse_block(left["indices"], left["values"], cols)
-        b = a if self_pair else sparse_block(right["indices"], right["values"], cols)
-        d = cosine_distance(a, b) if metric == "cosine" else euclidean_gram(a, b)
+    d = distances(left, right, metric, width)
     if self_pair:
         np.fill_diagonal(d, 0.0)
     return left, right, d, self_pair

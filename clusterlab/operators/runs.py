@@ -163,6 +163,20 @@ def dbscan_heatmap(runs: DataFrame, value: str = "ari", eps_values=HEATMAP_EPS)
     return sel.groupBy("study", "representation", "min_samples").agg(*aggs)
 
 
+def compare_configurations(runs: DataFrame, metrics=BEST_METRICS) -> DataFrame:
+    """How each configuration does over all studies: its values and its ranks among the runs of each study."""
+    values = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics))
+    scores = runs.select("study", "algorithm", "representation", "run_id", F.inline(values)).where("value IS NOT NULL")
+    ranked = scores.withColumn("rank", F.rank().over(Window.partitionBy("metric", "study").orderBy(F.desc("value"))))
+    return ranked.groupBy("metric", "algorithm", "representation", "run_id").agg(
+        F.count_distinct("study").alias("studies"),
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("rank").alias("mean_rank"),
+    )
+
+
 def k_grid(runs: DataFrame) -> DataFrame:
     """Runs of the four k-based algorithms with their k, scores and runtime."""
     sel = runs.where(F.col("algorithm").isin(*K_ALGORITHMS) & F.col("param_n_clusters").isNotNull())

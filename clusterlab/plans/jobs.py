@@ -481,6 +481,11 @@ def single_dbscan_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def compare_configurations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values and ranks of every configuration of the sweep across all studies."""
+    return rn.compare_configurations(Inputs(spark, base_dir).runs)
+
+
 # --- k-means ----------------------------------------------------------------------------------
 
 
@@ -594,42 +599,26 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """The experiment job: preprocess, then the default grid over svd_100/50/20 and the scaled sparse
-    sample; labels, configurations and the runs table are stored. Returns the runs table."""
+    sample; labels, configurations, models and the runs table are stored. Returns the runs table."""
     inp = Inputs(spark, base_dir)
     sample, _, reduced = _reduce_sample(inp)
-    study = "sweep"
-    valid = cut_lineage(reduced.select(F.lit(study).alias("study"), "row_id", "features"))
-    points = cut_lineage(vx.dense_representations(valid))
-    wanted = points.select("study", "representation").distinct().crossJoin(
-        spark.createDataFrame([(a,) for a in sorted(sw.FITTED)], "algorithm string")
-    )
-    dense_assign, times = sw.fit_dense(points, wanted)
-    sparse_rows = cut_lineage(inp.scaled_rows_of(sample))
-    sparse_points = cut_lineage(sparse_rows.select(F.lit(study).alias("study"), "row_id", "indices", "values"))
-    sparse_assign, sparse_times = sw.fit_sparse(sparse_points)
-    assign = dense_assign.unionByName(sparse_assign)
-    runs = sw.runs_table(assign, inp.current, valid, sparse_rows, {**times, **sparse_times})
-    return sw.store_runs(spark, assign, runs)
+    valid = cut_lineage(reduced.select(F.lit("sweep").alias("study"), "row_id", "features"))
+    sparse_rows = cut_lineage(inp.scaled_rows_of(sample).withColumn("study", F.lit("sweep")))
+    wanted = sw.grid_frame(spark).withColumn("study", F.lit("sweep"))
+    return sw.fit_and_store(spark, base_dir, "sweep", wanted, valid, sparse_rows, inp.n_kept, inp.current)
 
 
 def resume_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restart stopped sweeps: keep every stored run, fit only the grid runs a study is missing
-    (dense representations, from the study's stored reductions), and return the completed runs
-    table in grid order."""
+    """Restart stopped sweeps: keep every stored run, fit only the grid runs a study is missing (on the study's
+    stored reductions or its scaled sparse rows), and return the completed runs table in grid order."""
     inp = Inputs(spark, base_dir)
-    existing = inp.runs
     grid = sw.grid_frame(spark)
-    studies = existing.select("study").distinct()
-    expected = studies.crossJoin(grid)
-    missing = expected.join(existing.select("study", "run_id"), ["study", "run_id"], "left_anti")
-    wanted = missing.where(F.col("algorithm").isin(*sorted(sw.FITTED)) & F.col("representation").isin(*sw.DENSE))
-    wanted = cut_lineage(wanted.select("study", "representation", "algorithm", "run_id"))
-    points = vx.dense_representations(inp.valid)
-    assign, times = sw.fit_dense(points, wanted.select("study", "representation", "algorithm").distinct())
-    assign = assign.join(wanted.select("study", F.col("run_id").alias("run_key")), ["study", "run_key"], "left_semi")
-    new_runs = sw.runs_table(assign, inp.current, inp.valid, None, times)
-    stored = sw.store_runs(spark, assign, new_runs)
-    combined = existing.drop("run_seq").unionByName(stored.drop("run_seq"))
+    expected = inp.runs.select("study").distinct().crossJoin(F.broadcast(grid))
+    missing = cut_lineage(expected.join(inp.runs.select("study", "run_id"), ["study", "run_id"], "left_anti"))
+    needed = missing.where("input_type = 'sparse'").select("study").distinct()
+    sparse_rows = cut_lineage(_sparse_study_rows(inp).join(needed, "study", "left_semi"))
+    stored = sw.fit_and_store(spark, base_dir, "resumed", missing, inp.valid, sparse_rows, inp.n_kept, inp.current)
+    combined = inp.runs.drop("run_seq").unionByName(stored.drop("run_seq"))
     ordered = combined.join(grid.select("run_id", F.col("run_seq").alias("grid_seq")), "run_id", "left")
     seq = F.row_number().over(Window.partitionBy("study").orderBy(F.coalesce("grid_seq", F.lit(10**6)), "run_id")) - 1
     return ordered.withColumn("run_seq", seq.cast("int")).select(*rn.RUNS_COLUMNS)
@@ -646,6 +635,9 @@ def build_sweep_reports(spark: SparkSession, base_dir: str) -> DataFrame:
         "runtimes": rn.runtime_of_best_runs(runs),
         "dbscan_grid": rn.dbscan_grid(runs),
         "dbscan_heatmap": rn.dbscan_heatmap(runs),
+        "dbscan_heatmap_nmi": rn.dbscan_heatmap(runs, "nmi"),
+        "dbscan_heatmap_noise": rn.dbscan_heatmap(runs, "n_noise"),
+        "configurations": rn.compare_configurations(runs).withColumn("study", F.lit("all")),
         "k_grid": rn.k_grid(runs),
         "k_selection": rn.k_selection_curve(runs),
         "captions": rn.run_captions(runs),
@@ -691,14 +683,9 @@ def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- Gaussian mixtures ------------------------------------------------------------------------
 
 
-def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full-covariance mixtures per study on svd_100, svd_50 and svd_20 for k = 2, 3, 5, 7.
-
-    Starts come from the reproducible k-means; each row gets its most probable component. The
-    mixture parameters are stored as a model table.
-    """
-    inp = Inputs(spark, base_dir)
-    points = cut_lineage(vx.dense_representations(inp.valid))
+def _mixtures(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labels and parameters of the mixtures of every study, rank and k; the parameters are stored."""
+    points = cut_lineage(vx.dense_representations(Inputs(spark, base_dir).valid))
     starts, _ = km.kmeans_fixed_start(
         points.withColumn("study", F.concat_ws("\u0001", "study", "representation")).drop("representation")
     )
@@ -707,25 +694,48 @@ def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
         "k", "row_id", "cluster",
     )
     labels, params = gmm.gaussian_mixture(points, starts)
-    sinks.write_parquet(params, stored_path(spark, base_dir, "gmm_params"))
+    return labels, sinks.write_parquet(params, stored_path(spark, base_dir, "gmm_params"))
+
+
+def gaussian_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-covariance mixtures per study on svd_100, svd_50 and svd_20 for k = 2, 3, 5, 7.
+
+    Starts come from the reproducible k-means; each row gets its most probable component. The
+    mixture parameters are stored as a model table.
+    """
+    labels, _ = _mixtures(spark, base_dir)
     return labels.select("study", "representation", "k", "row_id", "cluster")
 
 
+def gaussian_mixture_loglik(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean log-likelihood of each mixture with at least k rows, and whether it converged."""
+    _, params = _mixtures(spark, base_dir)
+    models = params.where("n >= k").groupBy("study", "representation", "k")
+    return models.agg(F.max("ll").alias("mean_loglik"), F.first("converged").alias("converged"))
+
+
 # --- mini-batch k-means -----------------------------------------------------------------------
 
 
+def _minibatch_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows of every mini-batch model, on dense and scaled sparse rows; the centres are stored."""
+    inp = Inputs(spark, base_dir)
+    dense, centres = mb.minibatch_kmeans(_dense_groups(inp))
+    sparse, sparse_centres = mb.minibatch_kmeans(_sparse_groups(inp), width=inp.n_kept)
+    sinks.write_parquet(_named_groups(centres.unionByName(sparse_centres), "k", "j", "c", "w"), stored_path(spark, base_dir, "minibatch_centres"))
+    return _named_groups(dense.unionByName(sparse), "k", "row_id", "cluster", "d2")
+
+
 def minibatch_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mini-batch k-means (k-means++ starts, ten of them, seed 42, batches of 1,024) on each study's
-    svd_100, svd_50 and svd_20 vectors for k = 2, 3, 5, 7; centres are stored as a model table."""
-    inp = Inputs(spark, base_dir)
-    points = vx.dense_representations(inp.valid).select(
-        F.concat_ws("|", "study", "representation").alias("group"), "row_id", "features"
-    )
-    labels, centres = mb.minibatch_kmeans(points)
-    sinks.write_parquet(centres, stored_path(spark, base_dir, "minibatch_centres"))
-    parts = F.split("group", "[|]")
-    return labels.select(
-        parts[0].alias("study"), parts[1].alias("representation"), "k", "row_id", "cluster"
+    svd_100, svd_50, svd_20 and scaled sparse rows for k = 2, 3, 5, 7."""
+    return _minibatch_models(spark, base_dir).drop("d2")
+
+
+def minibatch_kmeans_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, clusters found and inertia of each of these models."""
+    return _minibatch_models(spark, base_dir).groupBy("study", "representation", "k").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("cluster").alias("n_clusters_found"), F.sum("d2").alias("inertia")
     )
 
 
@@ -736,6 +746,10 @@ def _dense_groups(inp: Inputs) -> DataFrame:
     return vx.dense_representations(inp.valid).select(F.concat_ws("|", "representation", "study").alias("group"), "row_id", "features")
 
 
+def _sparse_groups(inp: Inputs) -> DataFrame:
+    return _sparse_study_rows(inp).select(F.concat_ws("|", F.lit("full_sparse"), "study").alias("group"), "row_id", "indices", "values")
+
+
 def _named_groups(df: DataFrame, *columns) -> DataFrame:
     parts = F.split("group", "[|]", 2)
     return df.select(parts[1].alias("study"), parts[0].alias("representation"), *columns)

@@ -446,7 +446,20 @@ SELECT study, algorithm, representation, run_id, run_seq, value,
        CAST(row_number() OVER (PARTITION BY study ORDER BY value DESC, run_seq) AS INTEGER) AS rank
 FROM best"""
 
+COMPARE_CONFIGURATIONS = f"""
+WITH {_RUNS},
+scores AS (
+  SELECT 'ari' AS metric, study, algorithm, representation, run_id, ari AS value FROM runs
+  UNION ALL SELECT 'nmi', study, algorithm, representation, run_id, nmi FROM runs
+  UNION ALL SELECT 'silhouette', study, algorithm, representation, run_id, silhouette FROM runs),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY metric, study ORDER BY value DESC) AS r FROM scores WHERE value IS NOT NULL)
+SELECT metric, algorithm, representation, run_id, count(DISTINCT study) AS studies, avg(value) AS mean_value,
+       min(value) AS min_value, max(value) AS max_value, avg(r) AS mean_rank
+FROM ranked GROUP BY ALL"""
+
 QUERIES = {
+    "compare_configurations": COMPARE_CONFIGURATIONS,
     "streaming_class_counts": STREAMING_CLASS_COUNTS,
     "streaming_cluster_counts": STREAMING_CLUSTER_COUNTS,
     "streaming_column_activity": STREAMING_COLUMN_ACTIVITY,
