@@ -367,20 +367,17 @@ def silhouette_subset(scored: DataFrame, sample_rows: int = 1000, seed: int = 17
     """Rows to score for the estimate: at least ``min(n, sample_rows)`` per run, chosen by a seeded hash.
 
     A per-run hash threshold a few standard deviations above ``sample_rows/n`` keeps the choice
-    independent of clusters and avoids ranking a whole run; a run that comes up short takes all rows.
+    independent of clusters and avoids ranking a whole run; a run that comes up short doubles it until enough rows pass.
     """
     u = F.xxhash64(F.lit(seed), F.col("row_id")).cast("double") / F.lit(2.0**64) + F.lit(0.5)
-    sizes = scored.groupBy(*RUN).agg(F.count("*").alias("n"))
     target = F.lit(float(sample_rows)) + F.lit(6.0 * math.sqrt(sample_rows))
-    thr = sizes.select(*RUN, "n", F.least(F.lit(1.0), target / F.col("n")).alias("t"))
-    cand = scored.select(*RUN, "row_id").join(thr, RUN).withColumn("u", u)
-    kept = cand.where(F.col("u") < F.col("t"))
-    got = kept.groupBy(*RUN).agg(F.count("*").alias("got"))
-    enough = thr.join(got, RUN, "left").select(
-        *RUN, (F.coalesce("got", F.lit(0)) >= F.least("n", F.lit(sample_rows))).alias("ok")
-    )
-    chosen = cand.join(enough, RUN).where((~F.col("ok")) | (F.col("u") < F.col("t")))
-    return chosen.select(*RUN, "row_id")
+    sizes = scored.groupBy(*RUN).agg(F.count("*").alias("n"))
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(u, F.lit(1e-18)) * F.col("n") / target)))
+    rows = scored.select(*RUN, "row_id").join(sizes, RUN).withColumn("level", doublings)
+    so_far = F.sum("rows").over(Window.partitionBy(*RUN).orderBy("level"))
+    levels = rows.groupBy(*RUN, "n", "level").agg(F.count("*").alias("rows")).withColumn("so_far", so_far)
+    chosen = levels.where(F.col("so_far") >= F.least("n", F.lit(sample_rows))).groupBy(*RUN).agg(F.min("level").alias("last"))
+    return rows.join(chosen, RUN).where("level <= last").select(*RUN, "row_id")
 
 
 def sampled_silhouette(scored: DataFrame, sample_rows: int = 1000, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

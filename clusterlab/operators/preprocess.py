@@ -85,17 +85,6 @@ def matrix_labels(row_ids: DataFrame, current: DataFrame) -> DataFrame:
     return row_ids.join(current.select("row_id", "label"), "row_id", "left")
 
 
-def scale_rows(rows: DataFrame, scales: DataFrame, width: int, n_kept: int) -> DataFrame:
-    """Scale an existing row-form matrix (keeps its labels) through its cells."""
-    exploded = rows.select("row_id", F.arrays_zip("indices", "values").alias("c")).select(
-        "row_id", F.explode("c").alias("c")
-    ).select("row_id", F.col("c.indices").alias("feature"), F.col("c.values").alias("value"))
-    scaled = rows_from_cells(scaled_cells(exploded, scales, width), n_kept)
-    return attach_labels(scaled.drop("size"), rows.select("row_id", "label"), n_kept).select(
-        "row_id", "label", F.lit(n_kept).cast("int").alias("size"), "indices", "values"
-    )
-
-
 # --- stratified sampling -------------------------------------------------------------------------
 
 

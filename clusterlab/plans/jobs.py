@@ -18,6 +18,7 @@ from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
 from clusterlab.operators import matrix as mx
 from clusterlab.operators import birch
+from clusterlab.operators import catalogue
 from clusterlab.operators import minibatch as mb
 from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
@@ -608,6 +609,48 @@ def run_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return sw.fit_and_store(spark, base_dir, "sweep", wanted, valid, sparse_rows, inp.n_kept, inp.current)
 
 
+def run_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One run per study of every algorithm on svd_20 and on the scaled sparse rows, with default parameters.
+
+    Requests that can't be fitted are refused first, with the reason in ``error``. The others are fitted, timed, stored
+    (labels, configuration, model) and scored.
+    """
+    inp = Inputs(spark, base_dir)
+    requests = cut_lineage(inp.study_rows.select("study").distinct().crossJoin(F.broadcast(sw.experiment_frame(spark))))
+    wanted = requests.where("error IS NULL").drop("error")
+    runs = sw.fit_and_store(spark, base_dir, "experiment", wanted, inp.valid, cut_lineage(_sparse_study_rows(inp)), inp.n_kept, inp.current)
+    results = runs.select(
+        "study", "run_id", "n_clusters_found", "n_noise", "silhouette", "davies_bouldin", "calinski_harabasz", "ari", "nmi", "runtime_sec", "model_saved"
+    )
+    return requests.join(results, ["study", "run_id"], "left").select(
+        "study", "algorithm", "representation", "input_type", "error", *results.columns[2:]
+    )
+
+
+def label_full_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the matrix, labelled by each study's best mini-batch k-means run on sparse rows.
+
+    Rows of the run keep their cluster; all others take the nearest cluster mean. The labels are stored by study.
+    Studies without such a run, or without any of its rows, are listed in a table of their own.
+    """
+    inp = Inputs(spark, base_dir)
+    best = rn.best_run_per_group(inp.runs, ("ari",)).where("algorithm = 'minibatch_kmeans' AND representation = 'full_sparse'")
+    best = cut_lineage(best.select("study", "run_id"))
+    labels = inp.assignments.where("cluster <> -1").withColumnRenamed("run_key", "run_id").join(best, ["study", "run_id"], "left_semi")
+    members = cut_lineage(
+        labels.join(inp.study_rows, ["study", "row_id"], "left_semi").join(inp.row_ids, "row_id", "left_semi").select("study", "row_id", "cluster")
+    )
+    scaled = cut_lineage(inp.scaled.select("row_id", "indices", "values"))
+    extended = catalogue.extend_clusters(scaled, members, inp.n_kept)
+    left_out = inp.study_rows.select("study").union(inp.runs.select("study")).distinct().join(members, "study", "left_anti")
+    reason = F.when(F.col("run_id").isNull(), "no scored run").otherwise("no rows in the run")
+    sinks.write_parquet(
+        left_out.join(best, "study", "left").select("study", reason.alias("reason")), stored_path(spark, base_dir, "catalogue_left_out")
+    )
+    named = extended.join(F.broadcast(best), "study").select("study", "run_id", "row_id", "cluster", "sampled")
+    return sinks.write_parquet(named, stored_path(spark, base_dir, "labelled_catalogue"), ["study"])
+
+
 def resume_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restart stopped sweeps: keep every stored run, fit only the grid runs a study is missing (on the study's
     stored reductions or its scaled sparse rows), and return the completed runs table in grid order."""
