@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from clusterlab.operators import gmm, metrics, minibatch, ward
 from clusterlab.operators.pairs import euclidean_gram
-from clusterlab.plans import jobs
+from clusterlab.plans import jobs, sweep
 from clusterlab.plans.context import Inputs
 
 
 def test_resumed_sweep_has_every_run_and_keeps_stored_ones(spark, sf001):
     rows = jobs.resume_clustering_sweep(spark, sf001).collect()
-    stored = {(r.study, r.run_seq, r.run_id): r for r in Inputs(spark, sf001).runs.collect()}
+    stored = {(r.study, r.run_id): r for r in Inputs(spark, sf001).runs.collect()}
     assert len(stored) < len(rows)
-    found = {(r.study, r.run_seq, r.run_id): r for r in rows}
-    for study in {r.study for r in rows}:
-        assert sorted(r.run_seq for r in rows if r.study == study) == list(range(90))
+    found = {(r.study, r.run_id): r for r in rows}
+    places = {run_id: seq for seq, run_id in sweep.grid_frame(spark).select("run_seq", "run_id").collect()}
+    for study in {r.study for r in rows}:  # a stopped sweep numbers its runs without gaps, a finished one by the grid
+        assert {r.run_id: r.run_seq for r in rows if r.study == study} == places
     assert all(found[key].ari == r.ari and found[key].runtime_sec == r.runtime_sec for key, r in stored.items())
     assert all(r.model_saved and r.runtime_sec > 0 for key, r in found.items() if key not in stored)
 
