@@ -1,10 +1,12 @@
 """Reject low-quality documents by rules whose cutoffs bound the share of good documents lost.
 
-Each rule measures a text (say, its share of symbols) and rejects it above a cutoff. Labelled documents show how
-many good ones a cutoff would reject. A cutoff is safe in a stratum if, were the true share of false rejections
-``risk`` or more, so few among the labelled ones would have a chance below ``error`` (an exact binomial
-tail, divided by the number of strata, rules and cutoffs tried). Each rule takes its lowest safe cutoff; where
-none is safe, it rejects nothing. Everything runs in DataFrame expressions.
+Each rule measures a text (say, its share of symbols) and rejects it above a cutoff, a multiple of the rule's usual
+limit. Labelled documents show how many good ones a multiple would reject. Multiples are tested in a fixed order,
+loosest first, up to the first that is not safe: were the true share of false rejections ``risk`` or more, so few among
+the labelled ones would have to be unlikely (an exact binomial tail). As the order is fixed, the number of multiples
+tried costs nothing. This is done for all rules together, which needs few labels, and for each rule alone with its part
+of ``risk``, which helps where one rule meets many good texts. Each stratum takes the way that rejects more.
+Everything runs in DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ RULES = {
     "capitals": "try_divide(n_capitals, word_chars)",
 }
 
-#: Cutoffs tried for each rule.
-CUTOFFS = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8]
+#: Shares that ordinary prose seldom exceeds.
+USUAL = {"symbols": 0.02, "repeated_words": 0.2, "repeated_lines": 0.3, "capitals": 0.1}
+
+#: Multiples of the usual shares that are tried as cutoffs, loosest first.
+LEVELS = [40 * 0.75**k for k in range(24)]
 
 
 def _let(value: Column, body) -> Column:
@@ -99,23 +104,33 @@ def _chance(misses: Column, trials: Column, risk: float) -> Column:
     return F.when(misses > trials * risk, 1.0).otherwise(F.aggregate(terms, start, step, lambda s: s["total"]))
 
 
-def safe_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """The lowest safe cutoff of each rule in each stratum: ``stratum, rule, cutoff``.
+def _excess(rule: str) -> Column:
+    """The share that a rule looks at, as a multiple of its usual limit."""
+    return F.coalesce(F.expr(RULES[rule]), F.lit(0.0)) / USUAL[rule]
+
 
-    ``counts`` comes from ``measured``; ``labels`` has ``doc_id`` and ``quality`` (1: good). ``risk`` bounds the share
-    of good documents that all rules reject together, and ``error`` the chance that any such bound fails.
+def safe_levels(counts: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
+    """The lowest safe level of each rule alone and of all ``together`` in each stratum: ``stratum, rule, level``.
+
+    ``counts`` comes from ``measured``, with ``base_failed``; ``labels`` has ``doc_id`` and ``quality`` (1: good). ``risk``
+    bounds the share of good documents that the rules reject beyond the base rule, and ``error`` the chance that any such
+    bound fails.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    shares = F.array(*(F.struct(F.lit(name).alias("rule"), F.coalesce(F.expr(share), F.lit(0.0)).alias("share")) for name, share in RULES.items()))
-    held = counts.where("n_words > 0").join(good, "doc_id").select("stratum", F.inline(shares))
-    over = [F.count_if(F.col("share") > cutoff).alias(f"over_{k}") for k, cutoff in enumerate(CUTOFFS)]
+    each = {name: _excess(name) for name in RULES}
+    each["together"] = F.greatest(*each.values())
+    found = F.array(*(F.struct(F.lit(name).alias("rule"), F.when(F.col("base_failed"), 0.0).otherwise(x).alias("excess")) for name, x in each.items()))
+    held = counts.where("n_words > 0").join(good, "doc_id").select("stratum", F.inline(found))
+    over = [F.count_if(F.col("excess") > level).alias(f"over_{k}") for k, level in enumerate(LEVELS)]
     tallies = held.groupBy("stratum", "rule").agg(F.count("*").alias("trials"), *over)
-    tried = F.array(*(F.struct(F.lit(cutoff).alias("cutoff"), F.col(f"over_{k}").alias("misses")) for k, cutoff in enumerate(CUTOFFS)))
+    tried = F.array(*(F.struct(F.lit(level).alias("level"), F.col(f"over_{k}").alias("misses")) for k, level in enumerate(LEVELS)))
     rows = tallies.select("stratum", "rule", "trials", F.inline(tried))
     strata = tallies.agg(F.count_distinct("stratum").alias("strata"))
-    tests = F.col("strata") * len(RULES) * len(CUTOFFS)
-    safe = rows.crossJoin(F.broadcast(strata)).where(_chance(F.col("misses"), F.col("trials"), risk / len(RULES)) <= error / tests)
-    return safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    allowed = error / 2 / F.col("strata")  # one half for the rules together, one for each alone
+    joint = _chance(F.col("misses"), F.col("trials"), risk) <= allowed
+    alone = _chance(F.col("misses"), F.col("trials"), risk / len(RULES)) <= allowed / len(RULES)
+    safe = rows.crossJoin(F.broadcast(strata)).where(F.when(F.col("rule") == "together", joint).otherwise(alone))
+    return safe.groupBy("stratum", "rule").agg(F.min("level").alias("level"))  # lower levels never have fewer misses
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05, least_words: int = 50) -> DataFrame:
@@ -124,16 +139,24 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: float = 0.02, error:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed`` (fewer than
     ``least_words`` words, or more than half of them in repeated runs of three), ``failed_rules`` and ``kept``. Strata are
     the values of ``lang`` (null: one of its own; no such column: one stratum). Null and empty texts have no words and
-    fail. Repeated rows are each judged; without labels only the base rule rejects; other columns are ignored.
+    fail. Repeated rows are each judged; other columns are ignored. Only the base rule rejects in strata with too few good
+    labels: with the defaults and four strata, fewer than 252.
     """
-    counts = cut_lineage(measured(docs))
-    cutoffs = safe_cutoffs(counts, labels, risk, error).groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
-    )
-    failed = F.array(*(F.when(F.expr(share) > F.col("cutoffs")[name], F.lit(name)) for name, share in RULES.items()))
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = counts.join(cutoffs, "stratum", "left").withColumn("failed_rules", F.filter(failed, lambda rule: rule.isNotNull()))
+    counts = cut_lineage(measured(docs).withColumn("base_failed", base))
+    levels = cut_lineage(safe_levels(counts, labels, risk, error).groupBy("stratum").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("levels")
+    ))
+
+    def failed(level_of) -> Column:
+        return F.filter(F.array(*(F.when(_excess(name) > level_of(name), F.lit(name)) for name in RULES)), lambda rule: rule.isNotNull())
+
+    joint, alone = failed(lambda name: F.col("levels")["together"]), failed(lambda name: F.col("levels")[name])
+    rejected = [F.count_if(F.size(rules) > 0) for rules in (joint, alone)]
+    ways = counts.where("NOT base_failed").join(F.broadcast(levels), "stratum").groupBy("stratum").agg((rejected[0] >= rejected[1]).alias("jointly"))
+    chosen = levels.join(ways, "stratum")
+    judged = counts.join(F.broadcast(chosen), "stratum", "left").withColumn("failed_rules", F.when(F.col("jointly"), joint).otherwise(alone))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base.alias("base_failed"), "failed_rules",
-        (~base & (F.size("failed_rules") == 0)).alias("kept"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "failed_rules",
+        (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"),
     )

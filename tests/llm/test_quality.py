@@ -46,6 +46,23 @@ def test_cutoffs_reject_junk_and_keep_good(spark, make_docs):
     assert all(got[k] for k, _ in good) and not any(got[k] for k, _ in junk)
 
 
+def test_few_labels_in_a_language_suffice(spark, make_docs):
+    good = [(k, " ".join(f"w{k}x{j}" for j in range(60))) for k in range(1200)]
+    junk = [(5000 + k, " ".join(f"w{k}$$$%%%{j}" for j in range(60))) for k in range(40)]  # made up for this test
+    docs = make_docs(good + junk).withColumn("lang", F.element_at(F.array(*map(F.lit, ["de", "en", "es", "fr"])), (F.col("doc_id") % 4 + 1).cast("int")))
+    labels = spark.createDataFrame([(k, 1) for k, _ in good], LABELS)
+    got = {r.doc_id: r.kept for r in judge_quality(docs, labels).collect()}
+    assert all(got[k] for k, _ in good) and not any(got[k] for k, _ in junk)
+
+
+def test_a_rule_that_good_texts_break_does_not_hold_up_the_others(spark, make_docs):
+    good = [(k, " ".join((f"W{k}X{j}" if k % 10 else f"ABCDEFGH{j}") for j in range(60))) for k in range(3000)]
+    junk = [(5000 + k, " ".join(f"w{k}wordsandmore${j}" for j in range(60))) for k in range(50)]  # made up for this test
+    labels = spark.createDataFrame([(k, 1) for k, _ in good], LABELS)
+    got = {r.doc_id: r.kept for r in judge_quality(make_docs(good + junk), labels).collect()}
+    assert all(got[k] for k, _ in good) and not any(got[k] for k, _ in junk)
+
+
 def test_linear_time_score_equals_all_pairs():
     random = np.random.default_rng(3)
     model = fm.FactorisationMachine(0.3, random.normal(size=fm.WIDTH), random.normal(size=(fm.WIDTH, 3)))
