@@ -1,16 +1,19 @@
 """Cut documents into token pieces and pack the pieces into sequences of a fixed capacity.
 
-Packing works on the number of pieces of each length, a table no larger than the capacity. Bin completion
-takes the longest piece left and searches the undominated fillings of the room beside it: branch-and-bound
-over lengths, longest first, starting from the best-fit filling and leaving out branches whose least waste
-is no better. A filling is then used for as many sequences as the counts allow, so the work does not grow
-with the corpus. Pieces are ranked within their length and take the place that the plan gives their rank.
+Packing works on the number of pieces of each length, a table no larger than the capacity. Two whole plans are made:
+best-fit decreasing, and bin completion, which takes the longest piece left and fills the room beside it with least
+waste. If the better one needs more sequences than a lower bound, branch-and-bound goes over the undominated fillings
+of each sequence and leaves out what wastes too much in total to save a sequence. It ends at the lower bound, when
+nothing is left to try, or after ``SEARCH_STEPS``; the best plan so far then stands. A filling is used for many
+sequences at once, so the work does not grow with the corpus. Pieces are ranked within their length and take the place
+that the plan gives their rank.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +36,12 @@ REMEMBERED = 1_000_000
 #: Rows ranked by one task, about.
 ROWS_PER_RANKING = 1_000_000
 
+#: Steps of the search for a plan with fewer sequences than the first ones.
+SEARCH_STEPS = 300_000
+
+#: Fillings (how many pieces of each length) and for how many sequences each is used.
+Plan = list[tuple[dict[int, int], int]]
+
 _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LATIN = re.compile(r"[\x00-ɏ]*")
@@ -146,14 +155,9 @@ def complete(room: int, counts: np.ndarray, fits: np.ndarray, nodes: int = 2000)
     return best
 
 
-def plan_sequences(counts: np.ndarray, capacity: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
-    """Where pieces go, given how many there are of each length.
-
-    Returns slots ``(length, first rank, uses, first sequence, offset)`` and the number of sequences. A piece whose
-    rank among those of its length is ``first rank + k`` goes to sequence ``first sequence + k``, for k below ``uses``.
-    """
-    left, used = counts.copy(), np.zeros_like(counts)
-    slots, sequences, known = [], 0, np.inf
+def _completed(counts: np.ndarray, capacity: int) -> Plan:
+    """Fill one sequence after the other with least waste, each filling as often as the counts allow."""
+    left, plan, known = counts.copy(), [], np.inf
     fits = np.zeros(capacity + 1, dtype=np.int64)
     while len(lengths := np.flatnonzero(left)):
         if len(lengths) < 0.95 * known:  # sums of lengths since used up only make the bound too hopeful
@@ -163,12 +167,129 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> tuple[list[tuple[int, i
         filling = Counter([longest, *complete(capacity - longest, left, fits)])
         left[longest] += 1
         uses = min(int(left[length]) // n for length, n in filling.items())
+        for length, n in filling.items():
+            left[length] -= n * uses
+        plan.append((filling, uses))
+    return plan
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> Plan:
+    """Best-fit decreasing: each piece, longest first, goes where it leaves the least room."""
+    rooms: dict[int, Plan] = {capacity: [({}, int(counts.sum()))]}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        n = int(counts[length])
+        for room in sorted(r for r in rooms if r >= length):
+            alike, most = rooms.pop(room), room // length
+            while alike and n:
+                filling, uses = alike.pop()
+                each = min(most, n)
+                taken = min(uses, n // each)
+                rooms.setdefault(room - each * length, []).append((filling | {length: each}, taken))
+                n -= each * taken
+                if uses > taken:
+                    alike.append((filling, uses - taken))
+            if alike:
+                rooms[room] = alike
+            if not n:
+                break
+    return [(filling, uses) for alike in rooms.values() for filling, uses in alike if filling]
+
+
+def least_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound: pieces over half the capacity never share, and short ones fill at most the room beside them."""
+    sizes = np.arange(capacity + 1)
+    long = 2 * sizes > capacity
+    bound = -(-int(counts @ sizes) // capacity)
+    for least in range(capacity // 2 + 1):
+        beside = long & (sizes <= capacity - least)
+        short = ~long & (sizes >= least)
+        more = int(counts[short] @ sizes[short]) - int(counts[beside] @ (capacity - sizes[beside]))
+        bound = max(bound, int(counts[long].sum()) + max(0, -(-more // capacity)))
+    return bound
+
+
+def _fillings(left: np.ndarray, capacity: int, fits: list[int], allowed: int) -> Iterator[tuple[dict[int, int], int] | None]:
+    """Every filling around the longest piece left that has room for no other piece and wastes at most ``allowed``.
+
+    Each comes with the number of sequences to use it for: all that the counts allow, then half as many, down to one.
+    Steps in between give None.
+    """
+    lengths = np.flatnonzero(left).tolist()
+    have = dict(zip(lengths, left[lengths].tolist(), strict=True))
+    stack = [(capacity - lengths[-1], len(lengths) - 1, {lengths[-1]: 1})]
+    while stack:
+        yield None
+        room, k, taken = stack.pop()
+        if room - fits[room] > allowed:
+            continue
+        fitting = bisect_right(lengths, room)
+        k = min(k, fitting - 1)
+        while k >= 0 and taken.get(lengths[k], 0) == have[lengths[k]]:
+            k -= 1
+        if k >= 0:
+            length = lengths[k]
+            stack += [(room, k - 1, taken), (room - length, k, taken | {length: taken.get(length, 0) + 1})]
+        elif room <= allowed and all(taken.get(length, 0) == have[length] for length in lengths[:fitting]):
+            uses = min(have[length] // n for length, n in taken.items())
+            while uses:
+                yield taken, uses
+                uses //= 2
+
+
+def _searched(counts: np.ndarray, capacity: int, plan: Plan, bound: int, steps: int) -> Plan:
+    """A plan with fewer sequences than ``plan``, if the search finds one."""
+    best, total = sum(uses for _, uses in plan), int(counts @ np.arange(capacity + 1))
+    fits = _reachable(np.flatnonzero(counts), capacity).tolist()
+    left, path, used, wasted, seen = counts.copy(), [], 0, 0, {}
+
+    def branches() -> Iterator[tuple[dict[int, int], int] | None]:
+        return _fillings(left, capacity, fits, (best - 1) * capacity - total - wasted)
+
+    def apply(filling: dict[int, int], uses: int) -> int:
+        for length, n in filling.items():
+            left[length] -= n * uses
+        return uses * (capacity - sum(length * n for length, n in filling.items()))
+
+    open_branches = [branches()] if best > bound else []
+    while open_branches and steps:
+        steps -= 1
+        branch = next(open_branches[-1], "none left")
+        if branch == "none left":
+            open_branches.pop()
+            if path:
+                filling, uses = path.pop()
+                wasted, used = wasted + apply(filling, -uses), used - uses
+        elif branch is not None:
+            filling, uses = branch
+            wasted, used = wasted + apply(filling, uses), used + uses
+            state = left.tobytes() if wasted <= (best - 1) * capacity - total else None
+            if state and used < seen.get(hash(state), best):
+                seen[hash(state)] = used
+                if left.any():
+                    path.append(branch)
+                    open_branches.append(branches())
+                    continue
+                plan, best = [*path, branch], used
+                if best == bound:
+                    break
+            wasted, used = wasted + apply(filling, -uses), used - uses
+    return plan
+
+
+def plan_sequences(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> tuple[list[tuple[int, int, int, int, int]], int]:
+    """Where pieces go, given how many there are of each length.
+
+    Returns slots ``(length, first rank, uses, first sequence, offset)`` and the number of sequences. A piece whose
+    rank among those of its length is ``first rank + k`` goes to sequence ``first sequence + k``, for k below ``uses``.
+    """
+    first = min(_best_fit(counts, capacity), _completed(counts, capacity), key=lambda plan: sum(uses for _, uses in plan))
+    used, slots, sequences = np.zeros_like(counts), [], 0
+    for filling, uses in _searched(counts, capacity, first, least_sequences(counts, capacity), steps):
         offset = 0
         for length, n in filling.items():
             for _ in range(n):
                 slots.append((length, int(used[length]), uses, sequences, offset))
                 used[length] += uses
-                left[length] -= uses
                 offset += length
         sequences += uses
     return slots, sequences

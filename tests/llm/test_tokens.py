@@ -74,3 +74,23 @@ def test_completion_wastes_least():
     every_room = np.arange(30)  # no bound on the waste: the search looks at every filling
     assert sorted(complete(10, counts, every_room)) in ([3, 7], [5, 5])
     assert sum(complete(9, counts, every_room)) == 8
+
+
+def test_few_dominant_lengths_need_no_more_than_best_fit():
+    for n in (12, 100_000):
+        counts = np.bincount([1122, 816, *[714] * 4, *[306] * 4], minlength=2049) * n
+        assert plan_sequences(counts, 2048)[1] == 3 * n
+
+
+def test_search_finds_the_fewest_sequences():
+    def fewest(sizes, rooms=()):  # every way to place the pieces one by one
+        if not sizes:
+            return len(rooms)
+        ways = [fewest(sizes[1:], (*rooms[:k], room - sizes[0], *rooms[k + 1 :])) for k, room in enumerate(rooms) if room >= sizes[0]]
+        return min([*ways, fewest(sizes[1:], (*rooms, 20 - sizes[0]))])
+
+    chance = np.random.default_rng(5)
+    for sizes in [[10, 7, 7, 6, 5, 5], *(chance.integers(3, 13, 8).tolist() for _ in range(40))]:
+        slots, sequences = plan_sequences(np.bincount(sizes, minlength=21), 20)
+        assert sequences == fewest(sizes)
+        assert sorted(length for length, _, uses, _, _ in slots for _ in range(uses)) == sorted(sizes)
