@@ -31,7 +31,7 @@ _RUN = re.compile("[a-zÀ-ÿ]+")
 HELD_WORDS = 200_000
 
 #: Words in the index of one block, and letters of its longest word times words.
-BLOCK_WORDS, BLOCK_LETTERS = 4096, 1 << 17
+BLOCK_WORDS, BLOCK_LETTERS = 1024, 1 << 16
 
 #: Words searched together, and the most stretches a word is cut into.
 SEARCHED, MOST_STRETCHES = 1024, 16
