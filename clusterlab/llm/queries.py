@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlab.llm import decontamination, license_scan, line_dedup, packing, quality_classifier, quality_rules, secret_scan, simhash, suffix_dedup, token_counts
+from clusterlab.llm import decontamination, license_scan, line_dedup, packing, quality_classifier, quality_rules, secret_scan, simhash, substring_dedup, suffix_dedup, token_counts
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,10 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, base_dir, "documents"))
+
+
+def repeated_word_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that each document loses to passages of 35 words that also stand elsewhere, and a digest of what stays."""
+    found = substring_dedup.remove_repeated_passages(_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -160,7 +160,7 @@ def group_variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, rat
     # Counts grow by the ratio from form to form, so no chain is longer than a count has such factors. Each join doubles the steps.
     for _ in range(math.ceil(math.log2(63 / math.log2(ratio)))):
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        roots = cut_lineage(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
     return words.join(best, "word", "left").join(roots, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form", "form_n", F.coalesce("root", "word").alias("root")
     )
