@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from clusterlab.operators import runs as rn
 from clusterlab.operators import svd
 from clusterlab.operators import vectors as vx
 from clusterlab.operators import ward
+from clusterlab.operators.title_words import word_cells
 from clusterlab.plans import sweep as sw
 from clusterlab.plans.context import Inputs
 from clusterlab.session import cut_lineage, stored_path
@@ -35,6 +37,9 @@ from clusterlab.sources import sinks
 # Loads at or after this instant are the late batch merged into the matrix built from earlier loads.
 LATE_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
+# Ranks of the stored reductions. One SVD at the first rank serves all; each lower rank is the leading part of it.
+SVD_RANKS = (100, 50, 20, 3, 2)
+
 
 # --- the term matrix --------------------------------------------------------------------------
 
@@ -513,27 +518,47 @@ def kmeans_fixed_start_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
 def svd_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leading singular values of the scaled matrix (uncentred) with explained variance; components stored."""
     inp = Inputs(spark, base_dir)
-    k = min(100, inp.n_kept)
     cells = cut_lineage(inp.scaled_cells)
-    sigma, vectors = svd.truncated_svd(cells, inp.n_kept, k)
-    var = svd.explained_variance(cells, sigma, vectors, inp.n_rows)
-    sinks.write_parquet(svd.components_frame(spark, vectors), stored_path(spark, base_dir, "svd_components"))
+    sigma, components = svd.truncated_svd(cells, inp.n_kept, SVD_RANKS[0])
+    var = svd.explained_variance(cells, sigma, components, inp.n_rows)
+    sinks.write_parquet(components, stored_path(spark, base_dir, "svd_components"))
     rows = [(i + 1, float(sigma[i]), float(var[i])) for i in range(len(sigma))]
     return spark.createDataFrame(rows, "component int, singular_value double, explained_variance double")
 
 
+def _with_coordinates(rows: DataFrame, cells: DataFrame, components: DataFrame, rank: int) -> DataFrame:
+    """``rows`` with ``features``, their coordinates on the components; rows without cells lie at zero."""
+    coords = svd.project(cells, components)
+    return rows.join(coords, "row_id", "left").withColumn("features", F.coalesce("features", F.array_repeat(F.lit(0.0), rank)))
+
+
 def svd_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every scaled row projected on the top three right singular vectors, with its class."""
     inp = Inputs(spark, base_dir)
     cells = cut_lineage(inp.scaled_cells)
-    _, vectors = svd.truncated_svd(cells, inp.n_kept, 3)
-    coords = svd.project(cells, svd.components_frame(spark, vectors), 3)
-    out = inp.row_labels.join(coords, "row_id", "left")
-    return out.select(
-        "row_id",
-        "label",
-        *[F.coalesce(F.col(f"c{i}"), F.lit(0.0)).alias(f"c{i}") for i in (1, 2, 3)],
-    )
+    sigma, components = svd.truncated_svd(cells, inp.n_kept, 3)
+    out = _with_coordinates(inp.row_labels, cells, components, len(sigma))
+    return out.select("row_id", "label", *[F.coalesce(F.get("features", F.lit(i)), F.lit(0.0)).alias(f"c{i + 1}") for i in range(3)])
+
+
+def reduce_with_title_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Singular values of the scaled matrix widened by one column per title word, and the share of it that they capture.
+
+    The words' columns, the components and every row's coordinates are stored.
+    """
+    inp = Inputs(spark, base_dir)
+    of_words, words = word_cells(inp.current, inp.n_kept)
+    scaled = inp.scaled_cells.select("row_id", F.col("feature").cast("long").alias("feature"), "value")
+    cells = cut_lineage(scaled.unionByName(of_words))
+    width = inp.n_kept + words.count()
+    sigma, components = svd.truncated_svd(cells, width, min(SVD_RANKS[0], inp.n_rows), tolerance=1e-4)
+    sinks.write_parquet(words, stored_path(spark, base_dir, "title_word_columns"))
+    stored = sinks.write_parquet(components, stored_path(spark, base_dir, "title_word_components"))
+    sinks.write_parquet(_with_coordinates(inp.row_labels, cells, stored, len(sigma)), stored_path(spark, base_dir, "title_word_reduction"))
+    total = cells.agg(F.sum(F.col("value") * F.col("value"))).first()[0]
+    captured = np.minimum(np.cumsum(sigma**2) / total, 1.0) if total else sigma
+    rows = [(i + 1, width, float(s), float(c)) for i, (s, c) in enumerate(zip(sigma, captured, strict=True))]
+    return spark.createDataFrame(rows, "component int, n_columns long, singular_value double, captured double")
 
 
 # --- Ward -------------------------------------------------------------------------------------
@@ -556,26 +581,19 @@ def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- composed jobs ----------------------------------------------------------------------------
 
-SVD_RANKS = (100, 50, 20, 3, 2)
-
 
 def _reduce_sample(inp: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stratified sample of the labelled rows and its rank-100 SVD reduction (fitted on the sample).
 
     Returns ``(sample, components, reduced)``; ``reduced`` is ``row_id, label, features``.
     """
-    spark = inp.spark
     labelled = inp.row_labels.where(F.col("label").isNotNull())
     counts = {r["label"]: int(r["n"]) for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     sample = cut_lineage(pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts))
     cells = cut_lineage(inp.scaled_cells.join(sample.select("row_id"), "row_id", "left_semi"))
-    top = min(SVD_RANKS[0], inp.n_kept)
-    _, vectors = svd.truncated_svd(cells, inp.n_kept, top)
-    components = svd.components_frame(spark, vectors)
-    coords = svd.project(cells, components, top)
-    full = F.array(*[F.coalesce(F.col(f"c{i + 1}"), F.lit(0.0)) for i in range(top)])
-    reduced = cut_lineage(sample.join(coords, "row_id", "left").select("row_id", "label", full.alias("features")))
-    return sample, components, reduced
+    sigma, components = svd.truncated_svd(cells, inp.n_kept, SVD_RANKS[0])
+    reduced = _with_coordinates(sample, cells, components, len(sigma)).select("row_id", "label", "features")
+    return sample, components, cut_lineage(reduced)
 
 
 def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -583,7 +601,7 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Stores the scaler (with its mask), the scaled matrix, the sample, the components and the
     sample's reductions. One SVD is fitted at the top rank; each lower rank is the leading part of it.
-    Returns the sample's rows with their reductions at every rank.
+    Returns the sample's rows with their reductions at every rank; a matrix with fewer columns than a rank has all of them there.
     """
     inp = Inputs(spark, base_dir)
     sinks.write_parquet(inp.scales, stored_path(spark, base_dir, "scaler"))
@@ -592,10 +610,7 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), stored_path(spark, base_dir, "sample"))
     sinks.write_parquet(components, stored_path(spark, base_dir, "svd_components"))
     stored = sinks.write_parquet(reduced, stored_path(spark, base_dir, "reductions"))
-    top = min(SVD_RANKS[0], inp.n_kept)
-    return stored.select(
-        "row_id", "label", *[F.slice("features", 1, k).alias(f"svd_{k}") for k in SVD_RANKS if k <= top]
-    )
+    return stored.select("row_id", "label", *[F.slice("features", 1, k).alias(f"svd_{k}") for k in SVD_RANKS])
 
 
 def run_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -703,14 +718,14 @@ def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     svd20 = vx.representation(inp.valid, 20)
     cells = cut_lineage(inp.scaled_cells.join(inp.study_rows.select("row_id").distinct(), "row_id", "left_semi"))
-    _, vectors = svd.truncated_svd(cells, inp.n_kept, min(100, inp.n_kept))
+    _, components = svd.truncated_svd(cells, inp.n_kept, SVD_RANKS[0])
     _, centres = km.kmeans_fixed_start(svd20)
     tree, _ = ward.ward_tree(svd20)
     counts = dbs.neighbour_counts(svd20, ["study"], list(dbs.EUCLIDEAN_EPS))
     cores = dbs.core_points(counts, dbs.grid(dbs.EUCLIDEAN_EPS, dbs.MIN_SAMPLES)).where("is_core")
     models = {
         "scaler": inp.scales,
-        "svd_components": svd.components_frame(spark, vectors),
+        "svd_components": components,
         "kmeans_centres": centres,
         "ward_tree": tree,
         "dbscan_core_points": cores,

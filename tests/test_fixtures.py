@@ -134,11 +134,11 @@ def test_mask_and_scales(spark):
 def test_svd_of_scaled_rows(spark):
     cells = f1_cells(spark)
     scaled = pp.scaled_cells(cells, pp.column_scales(cells), 5)
-    sigma, v = svd.truncated_svd(scaled, 4, 4)
+    sigma, components = svd.truncated_svd(scaled, 4, 4)
     assert sigma == pytest.approx([1.920870, 1.302365, 0.562869, 0.217444], abs=1e-6)
-    coords = svd.project(scaled, svd.components_frame(spark, v[:, :2]), 2).orderBy("row_id").collect()
-    assert (coords[0].c1, coords[0].c2) == pytest.approx((0.483890, 0.522120), abs=1e-6)
-    assert (coords[4].c1, coords[4].c2) == pytest.approx((1.724583, -0.116753), abs=1e-6)
+    coords = [r.features[:2] for r in svd.project(scaled, components).orderBy("row_id").collect()]
+    assert coords[0] == pytest.approx((0.483890, 0.522120), abs=1e-6)
+    assert coords[4] == pytest.approx((1.724583, -0.116753), abs=1e-6)
 
 
 def test_subspace_iteration_matches_dense_eigensolver():
