@@ -551,7 +551,7 @@ def reduce_with_title_words(spark: SparkSession, base_dir: str) -> DataFrame:
     scaled = inp.scaled_cells.select("row_id", F.col("feature").cast("long").alias("feature"), "value")
     cells = cut_lineage(scaled.unionByName(of_words))
     width = inp.n_kept + words.count()
-    sigma, components = svd.truncated_svd(cells, width, min(SVD_RANKS[0], inp.n_rows), tolerance=1e-4)
+    sigma, components = svd.truncated_svd(cells, width, min(SVD_RANKS[0], inp.n_rows), tolerance=1e-3)
     sinks.write_parquet(words, stored_path(spark, base_dir, "title_word_columns"))
     stored = sinks.write_parquet(components, stored_path(spark, base_dir, "title_word_components"))
     sinks.write_parquet(_with_coordinates(inp.row_labels, cells, stored, len(sigma)), stored_path(spark, base_dir, "title_word_reduction"))

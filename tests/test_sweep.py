@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clusterlab.operators import gmm, metrics, minibatch, ward
+from clusterlab.operators import gmm, kmeans, metrics, minibatch, ward
 from clusterlab.operators.pairs import euclidean_gram
 from clusterlab.plans import jobs, sweep
 from clusterlab.plans.context import Inputs
@@ -76,3 +76,21 @@ def test_identical_sparse_rows_are_at_distance_zero():
     rows = np.random.default_rng(1).random((50, 30))
     apart = euclidean_gram(rows, rows.copy())
     assert (np.diag(apart) == 0).all() and (apart[~np.eye(50, dtype=bool)] > 0).all()
+
+
+def test_seeded_starts_are_as_tight_as_the_fixed_ones(spark):
+    chance = np.random.default_rng(4)
+    spots = chance.normal(size=(9, 6)) * 4
+    x = spots[chance.integers(0, 9, 9000)] + chance.normal(size=(9000, 6))
+    rows = [("big", i, v.tolist()) for i, v in enumerate(x)] + [("few", i, [float(i % 3)] * 6) for i in range(50)]
+    points = spark.createDataFrame(rows, "group string, row_id long, features array<double>").repartition(7)
+    labels, centres = minibatch.minibatch_kmeans(points, (2, 7))
+    found = labels.groupBy("group", "k").agg(F.count("*").alias("n"), F.count_distinct("cluster").alias("clusters"), F.sum("d2").alias("inertia"))
+    found = {(r.group, r.k): r for r in found.collect()}
+    assert {key: (r.n, r.clusters) for key, r in found.items()} == {("big", 2): (9000, 2), ("big", 7): (9000, 7), ("few", 2): (50, 2), ("few", 7): (50, 3)}
+    assert found["few", 7].inertia == 0
+    _, fixed = kmeans.kmeans_fixed_start(points.where("group = 'big'").withColumnRenamed("group", "study"), (2, 7))
+    for k in (2, 7):
+        c = np.array([r.c for r in fixed.where(F.col("k") == k).collect()])
+        inertia = ((x[:, None] - c) ** 2).sum(axis=2).min(axis=1).sum()
+        assert found["big", k].inertia <= 1.25 * inertia
