@@ -31,7 +31,7 @@ from clusterlab.operators import ward
 from clusterlab.operators.title_words import word_cells
 from clusterlab.plans import sweep as sw
 from clusterlab.plans.context import Inputs
-from clusterlab.session import cut_lineage, stored_path
+from clusterlab.session import cut_lineage, path_exists, stored_path
 from clusterlab.sources import sinks
 
 # Loads at or after this instant are the late batch merged into the matrix built from earlier loads.
@@ -582,18 +582,19 @@ def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- composed jobs ----------------------------------------------------------------------------
 
 
-def _reduce_sample(inp: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stratified sample of the labelled rows and its rank-100 SVD reduction (fitted on the sample).
-
-    Returns ``(sample, components, reduced)``; ``reduced`` is ``row_id, label, features``.
-    """
+def _draw_sample(inp: Inputs) -> DataFrame:
+    """``row_id, label`` of a stratified sample of the labelled rows."""
     labelled = inp.row_labels.where(F.col("label").isNotNull())
     counts = {r["label"]: int(r["n"]) for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    sample = cut_lineage(pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts))
+    return pp.stratified_sample(labelled, pp.sample_size(sum(counts.values())), 42, counts)
+
+
+def _reduce(inp: Inputs, sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Components fitted on the sample's rows, and ``row_id, label, features`` with its coordinates on them."""
     cells = cut_lineage(inp.scaled_cells.join(sample.select("row_id"), "row_id", "left_semi"))
     sigma, components = svd.truncated_svd(cells, inp.n_kept, SVD_RANKS[0])
     reduced = _with_coordinates(sample, cells, components, len(sigma)).select("row_id", "label", "features")
-    return sample, components, cut_lineage(reduced)
+    return components, cut_lineage(reduced)
 
 
 def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -606,7 +607,8 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     sinks.write_parquet(inp.scales, stored_path(spark, base_dir, "scaler"))
     sinks.write_parquet(inp.scaled, stored_path(spark, base_dir, "scaled_matrix"))
-    sample, components, reduced = _reduce_sample(inp)
+    sample = cut_lineage(_draw_sample(inp))
+    components, reduced = _reduce(inp, sample)
     sinks.write_parquet(sample.join(inp.scaled_rows_of(sample), "row_id"), stored_path(spark, base_dir, "sample"))
     sinks.write_parquet(components, stored_path(spark, base_dir, "svd_components"))
     stored = sinks.write_parquet(reduced, stored_path(spark, base_dir, "reductions"))
@@ -615,13 +617,20 @@ def preprocess_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_clustering_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """The experiment job: preprocess, then the default grid over svd_100/50/20 and the scaled sparse
-    sample; labels, configurations, models and the runs table are stored. Returns the runs table."""
+    sample; labels, configurations, models and the runs table are stored. Returns the runs table.
+
+    A sweep that was stopped goes on where it ended, on the reduction stored then; a finished one starts anew."""
     inp = Inputs(spark, base_dir)
-    sample, _, reduced = _reduce_sample(inp)
-    valid = cut_lineage(reduced.select(F.lit("sweep").alias("study"), "row_id", "features"))
+    sample = cut_lineage(_draw_sample(inp))
     sparse_rows = cut_lineage(inp.scaled_rows_of(sample).withColumn("study", F.lit("sweep")))
+    mark = str(sparse_rows.agg(F.bit_xor(F.xxhash64("row_id", "indices", "values"))).first()[0])
+    path = stored_path(spark, base_dir, "sweep_reduction")
+    if not path_exists(spark, path) or not sinks.read_parquet(spark, path).where(F.col("mark") == mark).limit(1).count():
+        _, reduced = _reduce(inp, sample)
+        sinks.write_parquet(reduced.withColumn("mark", F.lit(mark)), path)
+    valid = sinks.read_parquet(spark, path).select(F.lit("sweep").alias("study"), "row_id", "features")
     wanted = sw.grid_frame(spark).withColumn("study", F.lit("sweep"))
-    return sw.fit_and_store(spark, base_dir, "sweep", wanted, valid, sparse_rows, inp.n_kept, inp.current)
+    return sw.fit_and_store(spark, base_dir, "sweep", wanted, valid, sparse_rows, inp.n_kept, inp.current, mark)
 
 
 def run_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
