@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
 from clusterlab.operators import vectors as vx
 from clusterlab.plans.context import Inputs
@@ -66,3 +67,36 @@ def test_gaussian_mixture_recovers_planted_blobs(spark):
     assert len(set(got[:40])) == 1 and len(set(got[40:])) == 1 and got[0] != got[40]
     weights = sorted(r.weight for r in params.collect())
     assert weights == pytest.approx([0.5, 0.5])
+
+
+def numpy_mixture(x: np.ndarray, cluster: np.ndarray, k: int) -> tuple[float, bool, list[float]]:
+    """EM from hard memberships; returns the last mean log-likelihood, whether it settled, and the weights."""
+    resp, values = np.eye(k)[cluster], []
+    while True:
+        mass = resp.sum(axis=0)
+        dense = np.full((len(x), k), -np.inf)
+        for c in np.flatnonzero(mass):
+            mean = resp[:, c] @ x / mass[c]
+            cov = (resp[:, c, None] * (x - mean)).T @ (x - mean) / mass[c] + 1e-6 * np.eye(x.shape[1])
+            apart = ((x - mean) @ np.linalg.inv(cov) * (x - mean)).sum(axis=1)
+            dense[:, c] = np.log(mass[c] / len(x)) - 0.5 * (apart + np.linalg.slogdet(2 * np.pi * cov)[1])
+        top = dense.max(axis=1, keepdims=True)
+        each = top[:, 0] + np.log(np.exp(dense - top).sum(axis=1))
+        values.append(each.mean())
+        if len(values) == 100 or (len(values) > 1 and abs(values[-1] - values[-2]) < 1e-3):
+            return values[-1], abs(values[-1] - values[-2]) < 1e-3, (mass / len(x)).tolist()
+        resp = np.exp(dense - each[:, None])
+
+
+def test_mixture_component_without_rows_has_no_weight(spark):
+    chance = np.random.default_rng(5)
+    x = np.vstack([np.zeros((6, 3)), chance.normal(2, 1, (40, 3)), chance.normal(-5, 1, (30, 3))])
+    cluster = np.array([0] * 46 + [2] * 30)  # cluster 1 is empty, and the zero rows must not fall to it
+    rows = [("s", "svd_3", 3, i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(x, cluster, strict=True))]
+    table = spark.createDataFrame(rows, "study string, representation string, k int, row_id long, features array<double>, cluster int")
+    labels, params = gmm.gaussian_mixture(table.drop("k", "cluster"), table.drop("features"), block_rows=20)
+    found = params.orderBy("comp").collect()
+    loglik, settled, weights = numpy_mixture(x, cluster, 3)
+    assert found[1].weight == 0.0 and labels.where("cluster = 1").count() == 0
+    assert found[0].ll == pytest.approx(loglik, abs=1e-9) and found[0].converged == settled
+    assert [r.weight for r in found] == pytest.approx(weights, abs=1e-3)
