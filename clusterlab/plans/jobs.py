@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clusterlab.functions.text import ALGORITHMS
 from clusterlab.operators import dbscan as dbs
 from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
@@ -21,6 +22,7 @@ from clusterlab.operators import matrix as mx
 from clusterlab.operators import birch
 from clusterlab.operators import catalogue
 from clusterlab.operators import minibatch as mb
+from clusterlab.operators import models
 from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
 from clusterlab.operators import profile as pf
@@ -37,6 +39,11 @@ from clusterlab.sources import sinks
 # Loads at or after this instant are the late batch merged into the matrix built from earlier loads.
 LATE_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
+# Rows that arrive from this instant on are labelled by models of the earlier ones: so many clusters, or DBSCAN's eps and min_samples.
+MODEL_CUTOFF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+NEW_ROW_CLUSTERS = 7
+NEW_ROW_DENSITY = (1.0, 5)
+
 # Ranks of the stored reductions. One SVD at the first rank serves all; each lower rank is the leading part of it.
 SVD_RANKS = (100, 50, 20, 3, 2)
 
@@ -720,31 +727,59 @@ def build_sweep_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_fitted_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the fitted models as tables: scaler, SVD components, k-means centres, Ward trees, DBSCAN core points.
+    """Store the fitted models: scaler, SVD components, and those of every algorithm and setting on each study's svd_20 vectors.
 
-    Returns one row per stored model table with its row count.
+    A run's model lies in the partition of its study and run; ``models.label_rows`` applies it to new rows. The Ward trees are
+    stored whole, too. Returns one row per stored model with its row count.
     """
     inp = Inputs(spark, base_dir)
-    svd20 = vx.representation(inp.valid, 20)
-    cells = cut_lineage(inp.scaled_cells.join(inp.study_rows.select("row_id").distinct(), "row_id", "left_semi"))
-    _, components = svd.truncated_svd(cells, inp.n_kept, SVD_RANKS[0])
-    _, centres = km.kmeans_fixed_start(svd20)
-    tree, _ = ward.ward_tree(svd20)
-    counts = dbs.neighbour_counts(svd20, ["study"], list(dbs.EUCLIDEAN_EPS))
-    cores = dbs.core_points(counts, dbs.grid(dbs.EUCLIDEAN_EPS, dbs.MIN_SAMPLES)).where("is_core")
-    models = {
-        "scaler": inp.scales,
-        "svd_components": components,
-        "kmeans_centres": centres,
-        "ward_tree": tree,
-        "dbscan_core_points": cores,
-    }
-    rows = []
-    for name, df in models.items():
-        path = stored_path(spark, base_dir, f"model_{name}")
-        stored = sinks.write_parquet(df, path)
-        rows.append((name, path, stored.count()))
-    return spark.createDataFrame(rows, "model string, path string, rows long")
+    sampled = cut_lineage(inp.scaled_cells.join(inp.study_rows.select("row_id").distinct(), "row_id", "left_semi"))
+    _, components = svd.truncated_svd(sampled, inp.n_kept, SVD_RANKS[0])
+    shared = {"scaler": inp.scales, "svd_components": components}
+    points = cut_lineage(vx.representation(inp.valid, 20).select(F.col("study").alias("group"), "row_id", "features"))
+    grid = sw.grid_frame(spark).where("representation = 'svd_20'")
+    path = stored_path(spark, base_dir, "run_models")
+    for algorithm in ALGORITHMS:
+        settings = [(eps, m) for eps in dbs.EUCLIDEAN_EPS for m in dbs.MIN_SAMPLES]
+        labels, model = sw.fit_family(algorithm, points, None, list(sw.K_VALUES), settings, None)
+        places = models.places(algorithm, cut_lineage(labels), model, points)
+        runs = grid.where(F.col("algorithm") == algorithm)
+        sinks.overwrite_partitions(sw.of_runs(places, runs, *models.PLACE), path, ["study", "run_id"])
+        if algorithm == "agglomerative":
+            shared["ward_trees"] = model
+    stored = sinks.read_parquet(spark, path).groupBy(F.lit("run").alias("model"), "study", "run_id").agg(F.count("*").alias("rows"))
+    for name, table in shared.items():
+        kept = sinks.write_parquet(table, stored_path(spark, base_dir, f"model_{name}"))
+        one = kept.agg(F.count("*").alias("rows")).select(F.lit(name).alias("model"), F.lit(None).cast("string").alias("study"), F.lit(None).cast("string").alias("run_id"), "rows")
+        stored = stored.unionByName(one)
+    return stored
+
+
+def label_new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of the rows that arrived after a cutoff, by all five algorithms, from stored models of the rows before it.
+
+    Works on each study's svd_20 vectors. Studies with fewer earlier rows than clusters are left out.
+    """
+    inp = Inputs(spark, base_dir)
+    arrived = inp.entries.groupBy("row_id").agg(F.min("loaded_at").alias("arrived"))
+    rows = vx.representation(inp.valid, 20).select(F.col("study").alias("group"), "row_id", "features").join(arrived, "row_id", "left")
+    rows = cut_lineage(rows.withColumn("new", F.coalesce(F.col("arrived") >= F.lit(MODEL_CUTOFF), F.lit(False))))
+    old, new = (cut_lineage(part.select("group", "row_id", "features")) for part in (rows.where("NOT new"), rows.where("new")))
+    fitted = old.groupBy("group").count().where(F.col("count") >= NEW_ROW_CLUSTERS).select("group")
+    old, new = cut_lineage(old.join(fitted, "group", "left_semi")), new.join(fitted, "group", "left_semi")
+    out = new.select("group", "row_id")
+    for name, algorithm in {"kmeans": "minibatch_kmeans", "agglomerative": "agglomerative", "gmm": "gmm", "dbscan": "dbscan", "birch": "birch"}.items():
+        if name == "kmeans":
+            labels, centres = km.kmeans_fixed_start(old.withColumnRenamed("group", "study"), (NEW_ROW_CLUSTERS,))
+            labels, model = labels.withColumnRenamed("study", "group"), centres.withColumnRenamed("study", "group")
+            labels = labels.withColumns({"eps": F.lit(None).cast("double"), "min_samples": F.lit(None).cast("int")})
+        else:
+            labels, model = sw.fit_family(algorithm, old, None, [NEW_ROW_CLUSTERS], [NEW_ROW_DENSITY], None)
+        places = models.places(algorithm, cut_lineage(labels), model, old)
+        stored = sinks.write_parquet(places, stored_path(spark, base_dir, f"new_row_models_{name}"))
+        found = models.label_rows(new, stored, algorithm, NEW_ROW_DENSITY[0] if algorithm == "dbscan" else None)
+        out = cut_lineage(out.join(found.withColumnRenamed("cluster", name), ["group", "row_id"], "left"))
+    return out.select(F.col("group").alias("study"), "row_id", "kmeans", "agglomerative", "gmm", F.coalesce("dbscan", F.lit(-1)).alias("dbscan"), "birch")
 
 
 # --- Gaussian mixtures ------------------------------------------------------------------------
