@@ -96,7 +96,7 @@ def _copies(length: int):
             begins = np.flatnonzero(np.diff(block, prepend=-1))
             ends = np.append(begins[1:], len(block)) - 1
             seen: dict[bytes, int] = {}
-            digests, docs, copy = [], [], []
+            digests, docs, copy, sums = [], [], [], batch.column("sum").take(pa.array(text[begins]))
             for k, start, stop in zip(text[begins].tolist(), first[begins].tolist(), (first[ends] + count[ends] + length - 1).tolist(), strict=True):
                 digest = xxhash.xxh3_128_digest(texts[k][start:stop])
                 digests.append(digest)
@@ -107,8 +107,8 @@ def _copies(length: int):
             docs, copy = np.array(docs, dtype=np.int64), np.array(copy, dtype=bool)
             route = np.where(copy, halves[:, 0] ^ docs, halves[:, 0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(halves[:, 1].copy()), pa.array(docs), pa.array(place, pa.int32()), pa.array(copy)],
-                names=["route", "rest", "doc", "place", "copy"],
+                [pa.array(route), pa.array(halves[:, 1].copy()), pa.array(docs), sums, pa.array(place, pa.int32()), pa.array(copy)],
+                names=["route", "rest", "doc", "sum", "place", "copy"],
             )
 
     return run
@@ -119,7 +119,7 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     last, smallest = None, 0
     for batch in batches:
         asking = pc.invert(batch.column("copy"))
-        yield batch.filter(batch.column("copy")).select(["doc", "place"])
+        yield batch.filter(batch.column("copy")).select(["doc", "sum", "place"])
         batch = batch.filter(asking)
         if not batch.num_rows:
             continue
@@ -129,7 +129,7 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if (route[0], rest[0]) == last:
             firsts[0] = smallest
         last, smallest = (route[-1], rest[-1]), firsts[-1]
-        yield batch.filter(pa.array(doc > np.repeat(firsts, np.diff(np.append(begins, len(doc)))))).select(["doc", "place"])
+        yield batch.filter(pa.array(doc > np.repeat(firsts, np.diff(np.append(begins, len(doc)))))).select(["doc", "sum", "place"])
 
 
 def _copied(batch: pa.RecordBatch, block: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -186,7 +186,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(key[found])], names=["doc", "key"])
 
 
-_STRETCH = "shard long, doc long, start long, stop long, bytes binary"
+_STRETCH = "shard long, doc long, sum int, start long, stop long, bytes binary"
 
 
 def _send(length: int):
@@ -213,10 +213,10 @@ def _send(length: int):
             shard = np.concatenate([key[sent].view(np.int64), ids[text[begins]] ^ first[begins]])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(shard), pa.array(ids[text[rows]]), pa.array(first[rows]), pa.array(np.concatenate([stop[sent], stop[ends]])),
+                    pa.array(shard), pa.array(ids[text[rows]]), batch.column("sum").take(pa.array(text[rows])), pa.array(first[rows]), pa.array(np.concatenate([stop[sent], stop[ends]])),
                     pa.array([*parts, *[None] * len(begins)], pa.binary()),
                 ],
-                names=["shard", "doc", "start", "stop", "bytes"],
+                names=["shard", "doc", "sum", "start", "stop", "bytes"],
             )
 
     return run
@@ -282,41 +282,41 @@ def repeated_places(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[
 def _shard(length: int):
     """Read stretches sorted by shard and key, and return spans to remove."""
 
-    def solve(rows: list[tuple[int, int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def solve(rows: list[tuple[int, int, int, int, bytes]]) -> list[pa.Array]:
         firsts: dict[bytes, int] = {}
-        for doc, _, _, part in rows:
+        for doc, *_, part in rows:
             firsts[part] = min(doc, firsts.get(part, doc))
         parts = list(firsts)
         of, start, stop = repeated_places(parts, np.fromiter(firsts.values(), np.int64, len(parts)), length)
         begins = dict(zip(parts, np.searchsorted(of, np.arange(len(parts))).tolist(), strict=True))
         stops = dict(zip(parts, np.searchsorted(of, np.arange(len(parts)), side="right").tolist(), strict=True))
-        docs, outs, ends = [], [], []
+        docs, sums, outs, ends = [], [], [], []
         starts_list, stops_list = start.tolist(), stop.tolist()
-        for doc, at, end, part in rows:
+        for doc, text_sum, at, end, part in rows:
             if doc > firsts[part]:  # an equal stretch of a smaller document covers all of it
-                docs.append(doc), outs.append(at), ends.append(end)
+                docs.append(doc), sums.append(text_sum), outs.append(at), ends.append(end)
             else:
                 for k in range(begins[part], stops[part]):
-                    docs.append(doc), outs.append(at + starts_list[k]), ends.append(at + stops_list[k])
-        return np.array(docs, np.int64), np.array(outs, np.int64), np.array(ends, np.int64)
+                    docs.append(doc), sums.append(text_sum), outs.append(at + starts_list[k]), ends.append(at + stops_list[k])
+        return [pa.array(docs, pa.int64()), pa.array(sums, pa.int32()), pa.array(outs, pa.int64()), pa.array(ends, pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, int, bytes]] = []
+        held: list[tuple[int, int, int, int, bytes]] = []
         size, last = 0, None
-        names = ["doc", "start", "stop"]
+        names = ["doc", "sum", "start", "stop"]
         for batch in batches:
             settled = pc.is_null(batch.column("bytes"))
             yield batch.filter(settled).select(names)
             rest = batch.filter(pc.invert(settled))
-            for key, doc, start, stop, part in zip(*(rest.column(c).to_pylist() for c in ("shard", "doc", "start", "stop", "bytes")), strict=True):
+            for key, *row in zip(*(rest.column(c).to_pylist() for c in ("shard", *names, "bytes")), strict=True):
                 if key != last and size > SHARD_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in solve(held)], names=names)
+                    yield pa.RecordBatch.from_arrays(solve(held), names=names)
                     held, size = [], 0
                 last = key
-                held.append((doc, start, stop, part))
-                size += len(part)
+                held.append(tuple(row))
+                size += len(row[-1])
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in solve(held)], names=names)
+            yield pa.RecordBatch.from_arrays(solve(held), names=names)
 
     return run
 
@@ -337,19 +337,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Texts are UTF-8 bytes, and strings are judged on the texts as given. Returns ``doc_id, n_bytes, spans`` (start and
     stop of each removed run, in bytes) and ``kept`` (the other bytes in a row; a cut may fall inside a character).
     Null and empty texts have no bytes. A null ``doc_id`` counts as the smallest. Rows that share a ``doc_id`` are one
-    document and keep what they share. Other columns are ignored.
+    document and keep what they share, also if their texts differ. Other columns are ignored.
     """
-    rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
-    found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, place int, copy boolean")
-    later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, place int")
-    copied = later.groupBy("doc").agg(F.collect_set("place").alias("copied"))
-    known = rows.join(copied, "doc", "left")
+    rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.hash("text").alias("sum"), "text")
+    found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, sum int, place int, copy boolean")
+    later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, sum int, place int")
+    copied = later.groupBy("doc", "sum").agg(F.collect_set("place").alias("copied"))
+    known = rows.join(copied, ["doc", "sum"], "left")
     asked = known.mapInArrow(_ask(length), "route long, doc long, shared boolean")
     answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "doc long, key long")
     shared = answered.groupBy("doc").agg(F.collect_list("key").alias("keys"))
     sent = known.join(shared, "doc", "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
-    spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, start long, stop long")
-    removed = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, sum int, start long, stop long")
+    removed = spans.groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -367,7 +367,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc", "n_bytes", "spans", "kept"],
             )
 
-    kept = rows.join(removed, "doc", "left").mapInArrow(
+    kept = rows.join(removed, ["doc", "sum"], "left").mapInArrow(
         cut, "doc long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
     )
     return kept.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")

@@ -33,6 +33,13 @@ def test_matches_dictionary(make_docs, odd_texts):
     assert rows_of(remove_repeated_passages(make_docs(rows))) == expected(rows)
 
 
+def test_different_texts_under_one_id(make_docs, odd_texts):
+    long, other = odd_texts[-2][1][:9000], "".join(t for _, t in odd_texts[:12])
+    rows = [(1, long), (2, other), (2, long + other[:300]), (2, "short"), (3, long), (3, other[:60] + "only here, nowhere else"), (None, other[40:200]), (None, "of its own " * 9)]
+    assert len(long) > 5000
+    assert rows_of(remove_repeated_passages(make_docs(rows))) == expected(rows)
+
+
 def test_intervals_are_the_shared_strings():
     data = np.random.default_rng(2).integers(1, 4, 400).astype(np.uint64)
     data[-1] = 0
