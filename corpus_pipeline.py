@@ -6,7 +6,7 @@ The stages run one after the other; each reads what its predecessor wrote. All b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlab.llm import decontamination, line_dedup, packing, quality_rules, simhash
@@ -14,15 +14,27 @@ from clusterlab.llm.queries import tokenizer_file
 from clusterlab.session import fresh_path
 
 
-def _rows_with(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is (``left_semi``) or is not (``left_anti``) among ``ids``; null equals null."""
-    ids = ids.select(F.col("doc_id").alias("_listed"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_listed"]), how)
+def _key() -> Column:
+    """An id that tells rows apart which share a ``doc_id`` or have none. Equal rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
+def _rows_with(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose key is (``left_semi``) or is not (``left_anti``) among the ids of ``keys``."""
+    rows = docs.select(_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(keys.select(F.col("doc_id").alias("key")), "key", how).select("row.*")
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    verdicts = quality_rules.judge_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    keys = docs.select("doc_id", _key().alias("key")).distinct()
+    labels = labels.join(keys, "doc_id").withColumn("doc_id", F.col("key")).drop("key")
+    verdicts = quality_rules.judge_quality(_keyed(docs), labels)
     return _rows_with(docs, verdicts.where("kept"), "left_semi")
 
 
@@ -34,15 +46,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group. Documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = _rows_with(docs, groups.where("doc_id = component_id"), "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id IS NULL"))
+    """The document with the smallest id of each group; one without an id only where no other has one."""
+    groups = simhash.near_duplicate_groups(_keyed(docs)).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    ids = docs.select(_key().alias("key"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", _key().alias("key")).alias("rank"))
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min("rank")["key"].alias("key"))
+    kept = docs.select(_key().alias("key"), F.struct("*").alias("row")).join(first, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no, or hardly any, text of benchmark items."""
-    found = decontamination.find_test_passages(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    found = decontamination.find_test_passages(_keyed(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
     return _rows_with(docs, found.where("contaminated"), "left_anti")
 
 
