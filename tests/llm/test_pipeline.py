@@ -40,3 +40,19 @@ def test_run_returns_the_last_stage(spark, make_docs, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{base}/labels.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{base}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, base).collect()} == set(range(5))
+
+
+def test_rows_that_share_an_id_or_have_none(spark, make_docs, tmp_path):
+    passage, base = made_up_text(777, 40), str(tmp_path)
+    texts = [made_up_text(k, 120) for k in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, passage + " " + texts[2]), (7, texts[3]), (7, texts[4]), (7, passage + " " + texts[5]), (None, texts[3]), (None, "short")]
+    spark.createDataFrame([(7, 1)], "doc_id long, quality int").write.parquet(f"{base}/labels.parquet")
+    spark.createDataFrame([("x", passage)], "item_id string, text string").write.parquet(f"{base}/benchmark.parquet")
+    docs = make_docs(rows)
+    left = {}
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("quality rules", "near duplicates", "decontamination"):
+            left[name] = sorted(((r.doc_id, r.text) for r in stage(spark, docs, base).collect()), key=str)
+    assert left["quality rules"] == sorted(rows[:7], key=str)
+    assert left["near duplicates"] == sorted(rows[:6] + rows[7:], key=str)  # the copy with an id stays
+    assert left["decontamination"] == sorted([r for r in rows if passage not in r[1]], key=str)
