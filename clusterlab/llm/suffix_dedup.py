@@ -153,17 +153,19 @@ def _ask(length: int):
             ids = batch.column("doc").to_numpy()
             text, _, _, key = stretches(utf8(batch), length)
             own = ~_copied(batch, *blocks(text, key, batch.num_rows))
-            key, doc = key[own], ids[text[own]]
-            order = np.lexsort((doc, key))
-            key, doc = key[order], doc[order]
-            fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])[: len(key)]
-            key, doc = key[fresh], doc[fresh]
+            key, text = key[own], text[own]
+            order = np.lexsort((text, key))
+            key, text = key[order], text[order]
+            fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])[: len(key)]
+            key, text = key[fresh], text[fresh]
+            doc = ids[text]
             first = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
             shared = ~first | np.concatenate([~first[1:], [False]])[: len(key)]
             route = np.concatenate([key[first], key[shared] ^ _spread(doc[shared])]).view(np.int64)
+            of = pa.array(np.concatenate([text[first], text[shared]]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(np.concatenate([doc[first], doc[shared]])), pa.array(np.arange(len(route)) >= first.sum())],
-                names=["route", "doc", "shared"],
+                [pa.array(route), batch.column("doc").take(of), batch.column("sum").take(of), pa.array(np.arange(len(route)) >= first.sum())],
+                names=["route", "doc", "sum", "shared"],
             )
 
     return run
@@ -183,7 +185,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.concatenate([[True], route[1:] == route[:-1], [True]])
         found = shared | same[:-1] | same[1:]
         key = np.where(shared, route.view(np.uint64) ^ _spread(doc), route.view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(key[found])], names=["doc", "key"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), batch.column("sum").filter(pa.array(found)), pa.array(key[found])], names=["doc", "sum", "key"])
 
 
 _STRETCH = "shard long, doc long, sum int, start long, stop long, bytes binary"
@@ -344,10 +346,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, sum int, place int")
     copied = later.groupBy("doc", "sum").agg(F.collect_set("place").alias("copied"))
     known = rows.join(copied, ["doc", "sum"], "left")
-    asked = known.mapInArrow(_ask(length), "route long, doc long, shared boolean")
-    answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "doc long, key long")
-    shared = answered.groupBy("doc").agg(F.collect_list("key").alias("keys"))
-    sent = known.join(shared, "doc", "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
+    asked = known.mapInArrow(_ask(length), "route long, doc long, sum int, shared boolean")
+    answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "doc long, sum int, key long")
+    shared = answered.groupBy("doc", "sum").agg(F.collect_list("key").alias("keys"))
+    sent = known.join(shared, ["doc", "sum"], "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
     spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, sum int, start long, stop long")
     removed = spans.groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
