@@ -150,7 +150,6 @@ def _ask(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = batch.column("doc").to_numpy()
             text, _, _, key = stretches(utf8(batch), length)
             own = ~_copied(batch, *blocks(text, key, batch.num_rows))
             key, text = key[own], text[own]
@@ -158,21 +157,20 @@ def _ask(length: int):
             key, text = key[order], text[order]
             fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (text[1:] != text[:-1])])[: len(key)]
             key, text = key[fresh], text[fresh]
-            doc = ids[text]
+            row = batch.column("row").to_numpy()[text]
             first = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
             shared = ~first | np.concatenate([~first[1:], [False]])[: len(key)]
-            route = np.concatenate([key[first], key[shared] ^ _spread(doc[shared])]).view(np.int64)
+            route = np.concatenate([key[first], key[shared] ^ _spread(row[shared])]).view(np.int64)
             of = pa.array(np.concatenate([text[first], text[shared]]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), batch.column("doc").take(of), batch.column("sum").take(of), pa.array(np.arange(len(route)) >= first.sum())],
-                names=["route", "doc", "sum", "shared"],
+                [pa.array(route), batch.column("row").take(of), pa.array(np.arange(len(route)) >= first.sum())], names=["route", "row", "shared"]
             )
 
     return run
 
 
-def _spread(doc: np.ndarray) -> np.ndarray:
-    return doc.view(np.uint64) * _ODD[1]
+def _spread(row: np.ndarray) -> np.ndarray:
+    return row.view(np.uint64) * _ODD[1]
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +178,12 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        route, doc = batch.column("route").to_numpy(), batch.column("doc").to_numpy()
+        route, row = batch.column("route").to_numpy(), batch.column("row").to_numpy()
         shared = batch.column("shared").to_numpy(zero_copy_only=False)
         same = np.concatenate([[True], route[1:] == route[:-1], [True]])
         found = shared | same[:-1] | same[1:]
-        key = np.where(shared, route.view(np.uint64) ^ _spread(doc), route.view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[found]), batch.column("sum").filter(pa.array(found)), pa.array(key[found])], names=["doc", "sum", "key"])
+        key = np.where(shared, route.view(np.uint64) ^ _spread(row), route.view(np.uint64)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(row[found]), pa.array(key[found])], names=["row", "key"])
 
 
 _STRETCH = "shard long, doc long, sum int, start long, stop long, bytes binary"
@@ -342,16 +340,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     document and keep what they share, also if their texts differ. Other columns are ignored.
     """
     rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.hash("text").alias("sum"), "text")
+    row = F.xxhash64("doc", "sum").alias("row")  # tells texts apart that share an id; all joins with the texts use it
+    rows = rows.select("doc", "sum", row, "text")
     found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, sum int, place int, copy boolean")
     later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, sum int, place int")
-    copied = later.groupBy("doc", "sum").agg(F.collect_set("place").alias("copied"))
-    known = rows.join(copied, ["doc", "sum"], "left")
-    asked = known.mapInArrow(_ask(length), "route long, doc long, sum int, shared boolean")
-    answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "doc long, sum int, key long")
-    shared = answered.groupBy("doc", "sum").agg(F.collect_list("key").alias("keys"))
-    sent = known.join(shared, ["doc", "sum"], "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
+    copied = later.groupBy(row).agg(F.collect_set("place").alias("copied"))
+    known = rows.join(copied, "row", "left")
+    asked = known.mapInArrow(_ask(length), "route long, row long, shared boolean")
+    answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "row long, key long")
+    shared = answered.groupBy("row").agg(F.collect_list("key").alias("keys"))
+    sent = known.join(shared, "row", "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
     spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, sum int, start long, stop long")
-    removed = spans.groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    removed = spans.groupBy(row).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -369,7 +369,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc", "n_bytes", "spans", "kept"],
             )
 
-    kept = rows.join(removed, ["doc", "sum"], "left").mapInArrow(
+    kept = rows.join(removed, "row", "left").mapInArrow(
         cut, "doc long, n_bytes long, spans array<struct<start:long,stop:long>>, kept binary"
     )
     return kept.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
