@@ -96,7 +96,7 @@ def _copies(length: int):
             begins = np.flatnonzero(np.diff(block, prepend=-1))
             ends = np.append(begins[1:], len(block)) - 1
             seen: dict[bytes, int] = {}
-            digests, docs, copy, sums = [], [], [], batch.column("sum").take(pa.array(text[begins]))
+            digests, docs, copy, of = [], [], [], batch.column("row").take(pa.array(text[begins]))
             for k, start, stop in zip(text[begins].tolist(), first[begins].tolist(), (first[ends] + count[ends] + length - 1).tolist(), strict=True):
                 digest = xxhash.xxh3_128_digest(texts[k][start:stop])
                 digests.append(digest)
@@ -107,8 +107,8 @@ def _copies(length: int):
             docs, copy = np.array(docs, dtype=np.int64), np.array(copy, dtype=bool)
             route = np.where(copy, halves[:, 0] ^ docs, halves[:, 0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(halves[:, 1].copy()), pa.array(docs), sums, pa.array(place, pa.int32()), pa.array(copy)],
-                names=["route", "rest", "doc", "sum", "place", "copy"],
+                [pa.array(route), pa.array(halves[:, 1].copy()), pa.array(docs), of, pa.array(place, pa.int32()), pa.array(copy)],
+                names=["route", "rest", "doc", "row", "place", "copy"],
             )
 
     return run
@@ -119,7 +119,7 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     last, smallest = None, 0
     for batch in batches:
         asking = pc.invert(batch.column("copy"))
-        yield batch.filter(batch.column("copy")).select(["doc", "sum", "place"])
+        yield batch.filter(batch.column("copy")).select(["doc", "row", "place"])
         batch = batch.filter(asking)
         if not batch.num_rows:
             continue
@@ -129,7 +129,7 @@ def _later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if (route[0], rest[0]) == last:
             firsts[0] = smallest
         last, smallest = (route[-1], rest[-1]), firsts[-1]
-        yield batch.filter(pa.array(doc > np.repeat(firsts, np.diff(np.append(begins, len(doc)))))).select(["doc", "sum", "place"])
+        yield batch.filter(pa.array(doc > np.repeat(firsts, np.diff(np.append(begins, len(doc)))))).select(["doc", "row", "place"])
 
 
 def _copied(batch: pa.RecordBatch, block: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -186,7 +186,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(row[found]), pa.array(key[found])], names=["row", "key"])
 
 
-_STRETCH = "shard long, doc long, sum int, start long, stop long, bytes binary"
+_STRETCH = "shard long, doc long, row long, start long, stop long, bytes binary"
 
 
 def _send(length: int):
@@ -213,10 +213,10 @@ def _send(length: int):
             shard = np.concatenate([key[sent].view(np.int64), ids[text[begins]] ^ first[begins]])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(shard), pa.array(ids[text[rows]]), batch.column("sum").take(pa.array(text[rows])), pa.array(first[rows]), pa.array(np.concatenate([stop[sent], stop[ends]])),
+                    pa.array(shard), pa.array(ids[text[rows]]), batch.column("row").take(pa.array(text[rows])), pa.array(first[rows]), pa.array(np.concatenate([stop[sent], stop[ends]])),
                     pa.array([*parts, *[None] * len(begins)], pa.binary()),
                 ],
-                names=["shard", "doc", "sum", "start", "stop", "bytes"],
+                names=["shard", "doc", "row", "start", "stop", "bytes"],
             )
 
     return run
@@ -290,20 +290,20 @@ def _shard(length: int):
         of, start, stop = repeated_places(parts, np.fromiter(firsts.values(), np.int64, len(parts)), length)
         begins = dict(zip(parts, np.searchsorted(of, np.arange(len(parts))).tolist(), strict=True))
         stops = dict(zip(parts, np.searchsorted(of, np.arange(len(parts)), side="right").tolist(), strict=True))
-        docs, sums, outs, ends = [], [], [], []
+        docs, rows_of, outs, ends = [], [], [], []
         starts_list, stops_list = start.tolist(), stop.tolist()
-        for doc, text_sum, at, end, part in rows:
+        for doc, row, at, end, part in rows:
             if doc > firsts[part]:  # an equal stretch of a smaller document covers all of it
-                docs.append(doc), sums.append(text_sum), outs.append(at), ends.append(end)
+                docs.append(doc), rows_of.append(row), outs.append(at), ends.append(end)
             else:
                 for k in range(begins[part], stops[part]):
-                    docs.append(doc), sums.append(text_sum), outs.append(at + starts_list[k]), ends.append(at + stops_list[k])
-        return [pa.array(docs, pa.int64()), pa.array(sums, pa.int32()), pa.array(outs, pa.int64()), pa.array(ends, pa.int64())]
+                    docs.append(doc), rows_of.append(row), outs.append(at + starts_list[k]), ends.append(at + stops_list[k])
+        return [pa.array(docs, pa.int64()), pa.array(rows_of, pa.int64()), pa.array(outs, pa.int64()), pa.array(ends, pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, int, bytes]] = []
         size, last = 0, None
-        names = ["doc", "sum", "start", "stop"]
+        names = ["doc", "row", "start", "stop"]
         for batch in batches:
             settled = pc.is_null(batch.column("bytes"))
             yield batch.filter(settled).select(names)
@@ -339,19 +339,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Null and empty texts have no bytes. A null ``doc_id`` counts as the smallest. Rows that share a ``doc_id`` are one
     document and keep what they share, also if their texts differ. Other columns are ignored.
     """
-    rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.hash("text").alias("sum"), "text")
-    row = F.xxhash64("doc", "sum").alias("row")  # tells texts apart that share an id; all joins with the texts use it
-    rows = rows.select("doc", "sum", row, "text")
-    found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, sum int, place int, copy boolean")
-    later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, sum int, place int")
-    copied = later.groupBy(row).agg(F.collect_set("place").alias("copied"))
+    # Tells texts apart that share an id, or have none; most of it is the id, which packs well in exchanges.
+    mark = F.xxhash64("text")
+    row = F.when(F.col("doc_id").isNull(), mark).otherwise(F.shiftleft("doc_id", 24).bitwiseXOR(mark.bitwiseAND(F.lit((1 << 24) - 1))))
+    rows = ids_and_text(docs).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.coalesce(row, F.lit(0)).alias("row"), "text")
+    found = rows.mapInArrow(_copies(length), "route long, rest long, doc long, row long, place int, copy boolean")
+    later = found.repartition("route").sortWithinPartitions("route", "rest", "doc").mapInArrow(_later_copies, "doc long, row long, place int")
+    copied = later.groupBy("row").agg(F.collect_set("place").alias("copied"))
     known = rows.join(copied, "row", "left")
     asked = known.mapInArrow(_ask(length), "route long, row long, shared boolean")
     answered = asked.repartition("route").sortWithinPartitions("route").mapInArrow(_answer, "row long, key long")
     shared = answered.groupBy("row").agg(F.collect_list("key").alias("keys"))
     sent = known.join(shared, "row", "left").where("copied IS NOT NULL OR keys IS NOT NULL").mapInArrow(_send(length), _STRETCH)
-    spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, sum int, start long, stop long")
-    removed = spans.groupBy(row).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_shard(length), "doc long, row long, start long, stop long")
+    removed = spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
