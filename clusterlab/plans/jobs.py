@@ -74,9 +74,16 @@ def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.class_distribution(inp.row_labels)
 
 
+def _first_rows(inp: Inputs, n: int) -> DataFrame:
+    """The ``n`` matrix rows with the smallest ids; only their entries are built into rows."""
+    first = F.broadcast(inp.row_ids.orderBy("row_id").limit(n))
+    entries, titles = (table.join(first, "row_id", "left_semi") for table in (inp.entries, inp.title_labels))
+    return mx.load_term_matrix(entries, titles, inp.width)
+
+
 def duplicate_rows_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
-    inp = Inputs(spark, base_dir)
-    return pf.duplicate_rows_prefix(inp.matrix, 5000)
+    """Checked, unique and duplicate rows among the first 5,000 rows of the matrix."""
+    return pf.duplicate_rows_prefix(_first_rows(Inputs(spark, base_dir), 5000), None)
 
 
 def duplicate_row_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +113,7 @@ def inspect_term_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     classes = inp.row_labels.agg(
         F.count_distinct("label").alias("n_classes"), F.count_if(F.col("label").isNull()).alias("n_unlabelled")
     )
-    dups = pf.duplicate_rows_prefix(inp.matrix, 5000).select(
+    dups = pf.duplicate_rows_prefix(_first_rows(inp, 5000), None).select(
         F.col("n_checked").alias("dup_checked"),
         F.col("n_unique").alias("dup_unique"),
         F.col("n_duplicates").alias("dup_duplicates"),
