@@ -8,6 +8,9 @@ Only those reductions leave the task: the n² distances are never shuffled or st
 task ever holds more than two blocks, however large a group grows.
 
 Shuffle volume is about ``n * blocks`` rows per group, i.e. ``n² / block_size``.
+
+Where only rows within a known distance matter, ``near_blocks`` deals rows to blocks by place and
+lists the block pairs that can hold such rows. All other pairs are skipped, rows and distances alike.
 """
 
 from __future__ import annotations
@@ -16,13 +19,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterlab.session import ship_package
+from clusterlab.session import cut_lineage, ship_package
 
 DEFAULT_BLOCK_SIZE = 512
 
+#: Leading coordinates whose ranges tell how far two blocks are apart. Reductions hold most of their spread there.
+BOX_WIDTH = 8
+
 
 def assign_blocks(points: DataFrame, group_cols: list[str], block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Add ``blk`` (block of the row) and ``n_blocks`` (blocks of its group) to each row."""
@@ -43,20 +49,86 @@ def pair_rows(blocked: DataFrame) -> DataFrame:
     ).drop("partner", "n_blocks")
 
 
+def _cut_along(points: DataFrame, keys: list[str], axis: int, finest: int, name: str) -> DataFrame:
+    """Cut the rows of each key into ``side`` parts of about equal size along one coordinate.
+
+    The cuts are estimated quantiles, from a summary that Spark merges; ``finest`` is the greatest ``side``.
+    """
+    place = F.coalesce(F.get("features", F.lit(axis)), F.lit(0.0))
+    shares = F.array(*(F.lit((k + 1) / finest) for k in range(finest)))
+    cuts = points.groupBy(*keys).agg(F.percentile_approx(place, shares).alias("cuts"))
+    below = F.size(F.filter("cuts", lambda cut: cut < place)).cast("long")
+    return points.join(cuts, keys).withColumn(name, F.floor(below * F.col("side") / finest)).drop("cuts")
+
+
+def near_blocks(
+    points: DataFrame, group_cols: list[str], reach: float, block_size: int = DEFAULT_BLOCK_SIZE
+) -> tuple[DataFrame, DataFrame | None]:
+    """Deal rows with ``features`` to blocks of neighbours, and list the block pairs within ``reach``.
+
+    Returns ``points`` with a column ``blk``, and ``group_cols + [blk, lo, hi]`` for ``run_pairs``. A group is cut
+    into slabs along its first coordinate, and each slab into blocks along the second. Rows in equal places can't
+    be cut apart, so a block that holds many is dealt out at random. Two blocks can hold rows within ``reach`` only if the
+    ranges of their leading coordinates come that close. Slabs are compared first, then the blocks of close slabs.
+
+    Where no group fills more than four blocks there is nothing to skip: ``points`` come back as they are, without a list.
+    """
+    sizes = points.groupBy(*group_cols).agg(F.ceil(F.sqrt(F.count("*") / block_size)).alias("side"))
+    finest = sizes.agg(F.max("side")).first()[0] or 1
+    if finest <= 2:
+        return points, None
+    slabs = _cut_along(points.join(sizes, group_cols), group_cols, 0, finest, "slab")
+    parts = cut_lineage(_cut_along(slabs, [*group_cols, "slab"], 1, finest, "part").drop("side"))
+    axes = [F.get("features", F.lit(k)) for k in range(BOX_WIDTH)]
+    boxes = parts.groupBy(*group_cols, "slab", "part").agg(
+        F.ceil(F.count("*") / (2 * block_size)).alias("shares"),
+        F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high"),
+    )
+    boxes = cut_lineage(boxes)
+
+    def number(share: Column) -> Column:
+        return F.shiftleft(F.col("slab"), 40) + F.shiftleft(F.col("part"), 20) + share
+
+    share = F.pmod(F.xxhash64("row_id"), "shares")
+    blocked = parts.join(boxes.drop("low", "high"), [*group_cols, "slab", "part"]).withColumn("blk", number(share)).drop("slab", "part", "shares")
+
+    far = reach * (1 + 1e-9)
+    ranges = boxes.groupBy(*group_cols, "slab").agg(F.min(F.col("low")[0]).alias("from"), F.max(F.col("high")[0]).alias("to"))
+    other = ranges.select(*group_cols, *(F.col(c).alias(f"other_{c}") for c in ("slab", "from", "to")))
+    close = ranges.join(other, group_cols).where(
+        (F.col("slab") <= F.col("other_slab")) & ~((F.col("other_from") - F.col("to") > far) | (F.col("from") - F.col("other_to") > far))
+    )
+    blocks = boxes.withColumn("blk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).withColumn("blk", number(F.col("blk")))
+    left = blocks.select(*group_cols, "slab", F.col("blk").alias("lo"), "low", "high")
+    right = blocks.select(*group_cols, F.col("slab").alias("other_slab"), F.col("blk").alias("hi"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    gaps = F.zip_with(
+        F.zip_with("low", "other_high", lambda a, b: a - b), F.zip_with("other_low", "high", lambda a, b: a - b), lambda a, b: F.greatest(a, b, F.lit(0.0))
+    )
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    pairs = close.select(*group_cols, "slab", "other_slab").join(left, [*group_cols, "slab"]).join(right, [*group_cols, "other_slab"])
+    pairs = pairs.where((F.col("lo") <= F.col("hi")) & (apart <= far * far)).select(*group_cols, "lo", "hi")
+    members = F.explode(F.array_distinct(F.array("lo", "hi"))).alias("blk")
+    return cut_lineage(blocked), cut_lineage(pairs.select(*group_cols, members, "lo", "hi"))
+
+
 def run_pairs(
     points: DataFrame,
     group_cols: list[str],
     kernel: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    partners: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``kernel`` to every block pair of every group.
+    """Apply ``kernel`` to every block pair of every group, or to those of ``partners`` (see ``near_blocks``).
 
     The kernel receives the rows of both blocks (column ``blk`` says which; ``lo == hi`` means a
     block paired with itself) and returns rows of ``schema``.
     """
     ship_package(points.sparkSession)
-    rows = pair_rows(assign_blocks(points, group_cols, block_size))
+    if partners is None:
+        rows = pair_rows(assign_blocks(points, group_cols, block_size))
+    else:
+        rows = points.join(partners, [*group_cols, "blk"])
     # A join may leave a whole group in one partition; each block pair needs a place of its own.
     return rows.repartition(*group_cols, "lo", "hi").groupBy(*group_cols, "lo", "hi").applyInPandas(kernel, schema)
 

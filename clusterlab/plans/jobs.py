@@ -30,6 +30,7 @@ from clusterlab.operators import runs as rn
 from clusterlab.operators import svd
 from clusterlab.operators import vectors as vx
 from clusterlab.operators import ward
+from clusterlab.operators.pairs import near_blocks
 from clusterlab.operators.title_words import word_cells
 from clusterlab.plans import sweep as sw
 from clusterlab.plans.context import Inputs
@@ -441,7 +442,8 @@ def dbscan_euclidean(spark: SparkSession, base_dir: str) -> DataFrame:
 def dbscan_core_points(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     points = vx.representation(inp.valid, 20)
-    counts = dbs.neighbour_counts(points, ["study"], list(dbs.EUCLIDEAN_EPS))
+    points, partners = near_blocks(points, ["study"], max(dbs.EUCLIDEAN_EPS) + dbs.TOLERANCE)
+    counts = dbs.neighbour_counts(points, ["study"], list(dbs.EUCLIDEAN_EPS), partners=partners)
     cores = dbs.core_points(counts, dbs.grid(dbs.EUCLIDEAN_EPS, dbs.MIN_SAMPLES))
     return cores.select("study", "eps", "min_samples", "row_id", "neighbours", "is_core")
 
