@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clusterlab.functions.text import ALGORITHMS
+from clusterlab.operators import agreement, drift
 from clusterlab.operators import dbscan as dbs
 from clusterlab.operators import gmm
 from clusterlab.operators import kmeans as km
@@ -149,6 +150,12 @@ def merge_late_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_changes.select("row_id", "feature", "old_value", "new_value")
 
 
+def monitor_term_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's new titles against all earlier ones: new columns, values beyond the scale, drift of column use."""
+    inp = Inputs(spark, base_dir)
+    return drift.term_drift(inp.entries, inp.cells)
+
+
 def drop_empty_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """The column mask, stored with the fitted scaler."""
     inp = Inputs(spark, base_dir)
@@ -287,6 +294,11 @@ def normalized_mutual_info(spark: SparkSession, base_dir: str) -> DataFrame:
     return mt.normalized_mutual_info(cont, inp.stored_runs)
 
 
+def run_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored runs ranked by how well their clusters agree with those of their study's other runs."""
+    return agreement.run_agreement(Inputs(spark, base_dir).assignments)
+
+
 def write_cluster_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store every run's labels partitioned by study and run, then read the table back."""
     inp = Inputs(spark, base_dir)

@@ -458,6 +458,48 @@ SELECT metric, algorithm, representation, run_id, count(DISTINCT study) AS studi
        min(value) AS min_value, max(value) AS max_value, avg(r) AS mean_rank
 FROM ranked GROUP BY ALL"""
 
+# Agreement of two runs from the pair counts of their contingency table; each ordered pair is counted by itself.
+RUN_AGREEMENT = """
+WITH a AS (SELECT DISTINCT study, run_key, row_id, cluster FROM cluster_assignments),
+runs AS (SELECT study, run_key FROM a GROUP BY ALL HAVING count(DISTINCT CASE WHEN cluster <> -1 THEN cluster END) >= 2),
+b AS (SELECT * FROM a SEMI JOIN runs USING (study, run_key)),
+t AS (SELECT x.study, x.run_key, y.run_key AS other, x.cluster AS c, y.cluster AS d, count(*)::DOUBLE AS n
+      FROM b x JOIN b y ON x.study = y.study AND x.row_id = y.row_id AND x.run_key <> y.run_key GROUP BY ALL),
+s AS (SELECT study, run_key, other, sum(n * (n - 1) / 2) AS both_, sum(n) AS n FROM t GROUP BY ALL),
+k AS (SELECT study, run_key, other, sum(n * (n - 1) / 2) AS k
+      FROM (SELECT study, run_key, other, c, sum(n) AS n FROM t GROUP BY ALL) GROUP BY ALL),
+l AS (SELECT study, run_key, other, sum(n * (n - 1) / 2) AS l
+      FROM (SELECT study, run_key, other, d, sum(n) AS n FROM t GROUP BY ALL) GROUP BY ALL),
+e AS (SELECT study, run_key, other, both_, (k + l) / 2 AS top, k * l / (n * (n - 1) / 2) AS chance
+      FROM s JOIN k USING (study, run_key, other) JOIN l USING (study, run_key, other) WHERE n >= 2),
+r AS (SELECT study, run_key, other, CASE WHEN top = chance THEN 1.0 ELSE (both_ - chance) / (top - chance) END AS ari FROM e),
+best AS (SELECT study, run_key, other, ari, row_number() OVER (PARTITION BY study, run_key ORDER BY round(ari, 9) DESC, other) AS place FROM r),
+m AS (SELECT study, run_key, count(*) AS n_compared, avg(ari) AS mean_agreement FROM r GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY study ORDER BY round(mean_agreement, 9) DESC) AS rank FROM m)
+SELECT study, run_key, coalesce(n_compared, 0) AS n_compared, mean_agreement, other AS closest_run, ari AS closest_agreement,
+       CAST(rank AS INTEGER) AS rank
+FROM runs LEFT JOIN ranked USING (study, run_key)
+LEFT JOIN (SELECT study, run_key, other, ari FROM best WHERE place = 1) USING (study, run_key)"""
+
+# Every month against every column in use up to then.
+MONITOR_TERM_DRIFT = f"""
+WITH {_CELLS.strip()},
+born AS (SELECT row_id, strftime(min(loaded_at), '%Y-%m') AS month FROM term_entries GROUP BY row_id),
+dated AS (SELECT month, feature, abs(value) AS size FROM cells JOIN born USING (row_id)),
+months AS (SELECT month, count(*) AS n_titles FROM born GROUP BY month),
+uses AS (SELECT m.month, d.feature, count(*) FILTER (d.month = m.month) AS p, count(*) FILTER (d.month < m.month) AS q,
+                max(d.size) FILTER (d.month < m.month) AS top
+         FROM months m JOIN dated d ON d.month <= m.month GROUP BY ALL),
+shares AS (SELECT *, p / nullif(sum(p) OVER (PARTITION BY month), 0) AS ps, q / nullif(sum(q) OVER (PARTITION BY month), 0) AS qs FROM uses),
+gaps AS (SELECT month, sum(p)::BIGINT AS n_cells, count(*) FILTER (p > 0 AND q = 0) AS new_columns,
+                CASE WHEN sum(p) > 0 AND sum(q) > 0 THEN
+                  sum(CASE WHEN ps > 0 THEN ps * log2(ps / ((ps + qs) / 2)) ELSE 0 END + CASE WHEN qs > 0 THEN qs * log2(qs / ((ps + qs) / 2)) ELSE 0 END) / 2
+                END AS drift
+         FROM shares GROUP BY month),
+beyond AS (SELECT month, count(*) AS beyond_scale FROM dated JOIN uses USING (month, feature) WHERE size > top GROUP BY month)
+SELECT month, n_titles, coalesce(n_cells, 0) AS n_cells, coalesce(new_columns, 0) AS new_columns, coalesce(beyond_scale, 0) AS beyond_scale, drift
+FROM months LEFT JOIN gaps USING (month) LEFT JOIN beyond USING (month)"""
+
 QUERIES = {
     "compare_configurations": COMPARE_CONFIGURATIONS,
     "streaming_class_counts": STREAMING_CLASS_COUNTS,
@@ -501,4 +543,6 @@ QUERIES = {
     "dbscan_core_points": DBSCAN_CORE_POINTS,
     "calinski_harabasz": CALINSKI_HARABASZ,
     "davies_bouldin": DAVIES_BOULDIN,
+    "run_agreement": RUN_AGREEMENT,
+    "monitor_term_drift": MONITOR_TERM_DRIFT,
 }
