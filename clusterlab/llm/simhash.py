@@ -79,14 +79,14 @@ def link_group(prints: np.ndarray, radius: int) -> np.ndarray:
 def _shard_links(radius: int):
     """Read rows sorted by shard and return the links found in each shard."""
 
-    def link(shard: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        prints, ids = (np.concatenate(x) for x in zip(*shard, strict=True))
+    def link(shard: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        prints = np.concatenate(shard)
         roots = link_group(prints.view(np.uint64), radius)
         moved = roots != np.arange(len(roots))
-        return ids[moved], ids[roots[moved]]
+        return prints[moved], prints[roots[moved]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
         held_key = None
 
         def done(links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -94,19 +94,19 @@ def _shard_links(radius: int):
             return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], names=["src", "dst"])
 
         for batch in batches:
-            keys, prints, ids = (batch.column(c).to_numpy() for c in ("shard", "print", "id"))
+            keys, prints = (batch.column(c).to_numpy() for c in ("shard", "print"))
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
             links = []
             for start, stop in zip(cuts, cuts[1:], strict=False):
                 if start == stop:
                     continue
                 if keys[start] != held_key:
-                    if sum(len(p) for p, _ in held) > 1:
+                    if sum(map(len, held)) > 1:
                         links.append(link(held))
                     held, held_key = [], keys[start]
-                held.append((prints[start:stop].copy(), ids[start:stop].copy()))
+                held.append(prints[start:stop].copy())
             yield done(links)
-        yield done([link(held)] if sum(len(p) for p, _ in held) > 1 else [])
+        yield done([link(held)] if sum(map(len, held)) > 1 else [])
 
     return run
 
@@ -124,7 +124,7 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 2, shingle: int = 3) ->
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked. ``component_id`` is the smallest
     ``doc_id`` that links lead to, the document's own included. Null and empty texts have fingerprint zero and
-    are linked like others. A null ``doc_id`` is never a component's name unless the group has no other.
+    are linked like others, and so are rows without a ``doc_id``. A component is null only if no row in it has an id.
     Repeated rows share a component; other columns are ignored.
     """
 
@@ -135,15 +135,14 @@ def near_duplicate_groups(docs: DataFrame, radius: int = 2, shingle: int = 3) ->
 
     printed = cut_lineage(ids_and_text(docs).mapInArrow(run, "doc_id long, print long"))
     classes = cut_lineage(printed.groupBy("print").agg(F.min("doc_id").alias("id")))
-    sharded = classes.where("id IS NOT NULL").select(
-        F.explode(F.array(*shard_keys(F.col("print"), radius))).alias("shard"), "print", "id"
-    )
+    sharded = classes.select(F.explode(F.array(*shard_keys(F.col("print"), radius))).alias("shard"), "print")
     links = cut_lineage(
-        sharded.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(_shard_links(radius), "src long, dst long").distinct()
+        sharded.repartition("shard").sortWithinPartitions("shard", "print").mapInArrow(_shard_links(radius), "src long, dst long").distinct()
     )
     linked = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    components = connected_components(linked, links, [])
-    named = classes.join(components, "id", "left").select("print", F.coalesce("comp", "id").alias("component_id"))
+    components = connected_components(linked, links, []).withColumnRenamed("id", "print")
+    smallest = components.join(classes, "print").groupBy("comp").agg(F.min("id").alias("component_id"))
+    named = classes.join(components.join(smallest, "comp"), "print", "left").select("print", F.coalesce("component_id", "id").alias("component_id"))
     return printed.join(named, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )

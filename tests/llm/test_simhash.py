@@ -36,6 +36,26 @@ def test_groups_match_all_pairs(make_docs, odd_texts):
     assert {(r.doc_id, r.fingerprint, r.component_id) for r in got} == {(i, f"{p:016x}", smallest[g]) for (i, _), p, g in zip(rows, prints, group, strict=True)}
 
 
+def test_rows_without_id_link_others(make_docs):
+    """Three made-up texts in a chain; only the middle one's row has no id."""
+    texts = chain_of_three()
+    rows = [(7, texts[0]), (None, texts[1]), (9, texts[2])]
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(make_docs(rows), radius=chain_radius(texts)).collect()} == {7: 7, None: 7, 9: 7}
+    assert [r.component_id for r in near_duplicate_groups(make_docs([(None, texts[0]), (None, texts[1])]), radius=chain_radius(texts)).collect()] == [None, None]
+
+
+def chain_of_three() -> list[str]:
+    words = [f"w{k}" for k in range(400)]
+    return [" ".join(words), " ".join([*words[:-20], *"abcdefghij"]), " ".join([*words[:-40], *"abcdefghij"])]
+
+
+def chain_radius(texts: list[str]) -> int:
+    first, middle, last = map(defined, texts)
+    near = max((first ^ middle).bit_count(), (middle ^ last).bit_count())
+    assert near < (first ^ last).bit_count()
+    return near
+
+
 def test_tree_finds_all_neighbours():
     random = np.random.default_rng(5)
     base = random.integers(0, 2**63, 40, dtype=np.uint64)
