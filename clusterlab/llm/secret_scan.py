@@ -2,7 +2,8 @@
 
 A text is a blob, named by the SHA-256 of its content. The ledger has a row for every blob and the rule versions
 it was scanned with, findings or not. A scan takes the blobs and rule versions that the ledger lacks;
-findings then go back to every document that holds the blob. Everything runs in DataFrame expressions.
+findings then go back to every document that holds the blob. Each finding names its rule version, so those of
+replaced rules stay in the ledger but are no longer reported. Everything runs in DataFrame expressions.
 
 Positions come from ``split``: the parts between matches and the matches add up to the start of each match.
 """
@@ -42,7 +43,7 @@ RULES = [
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 ]
 
-LEDGER = "blob binary, rules array<string>, spans array<struct<start:long,rank:int,kind:string,end:long>>"
+LEDGER = "blob binary, rules array<string>, spans array<struct<start:long,rule:string,end:long>>"
 
 
 def blob_of(text: Column) -> Column:
@@ -66,7 +67,7 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules:
     names = F.array(*(F.lit(rule.name) for rule in rules))
     unseen = blobs.withColumn("rules", F.array_except(names, "seen")).where(F.size("rules") > 0)
 
-    def found(rank: int, rule: Rule) -> Column:
+    def found(rule: Rule) -> Column:
         pattern = F.lit(rule.pattern)
         parts = F.arrays_zip(
             F.split("text", rule.pattern, -1).alias("between"),
@@ -75,28 +76,38 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, rules:
         )
         return F.when(
             F.array_contains("rules", rule.name) & F.col("text").rlike(rule.pattern),
-            F.struct(F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), F.lit(rule.least).alias("least"), parts.alias("parts")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.least).alias("least"), parts.alias("parts")),
         )
 
-    hits = F.filter(F.array(*(found(k, rule) for k, rule in enumerate(rules))), lambda hit: hit.isNotNull())
+    hits = F.filter(F.array(*map(found, rules)), lambda hit: hit.isNotNull())
     by_rule = unseen.select("blob", "rules", F.explode_outer(hits).alias("hit"))
-    matches = by_rule.select("blob", "rules", "hit.rank", "hit.kind", "hit.least", F.posexplode_outer("hit.parts").alias("at", "part"))
-    earlier = Window.partitionBy("blob", "rank").orderBy("at")
+    matches = by_rule.select("blob", "rules", "hit.rule", "hit.least", F.posexplode_outer("hit.parts").alias("at", "part"))
+    earlier = Window.partitionBy("blob", "rule").orderBy("at")
     end = F.sum(F.length("part.between") + F.length("part.match")).over(earlier)
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("part.match"))
-    span = F.when(F.length("part.value") >= F.col("least"), F.struct("start", "rank", "kind", "end"))
+    span = F.when(F.length("part.value") >= F.col("least"), F.struct("start", "rule", "end"))
     return placed.groupBy("blob").agg(F.first("rules").alias("rules"), F.sort_array(F.collect_list(span)).alias("spans"))
 
 
-def findings(versions: DataFrame, ledger: DataFrame) -> DataFrame:
+def findings(versions: DataFrame, ledger: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """``doc_id`` and its ``spans`` (start, rank, kind, end; in code points, by start and rule) for every row of ``versions``.
 
+    Only what the current ``rules`` found counts; ``rank`` is a rule's place among them.
     Repeated rows and texts that many documents share each get the spans of their blob.
     """
-    known = ledger.groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    rules = RULES if rules is None else rules
+    names, kinds = (F.array(*map(F.lit, values)) for values in ([rule.name for rule in rules], [rule.kind for rule in rules]))
+
+    def current(span: Column) -> Column:
+        rank = (F.array_position(names, span["rule"]) - 1).cast("int")
+        return F.struct(span["start"].alias("start"), rank.alias("rank"), F.get(kinds, rank).alias("kind"), span["end"].alias("end"))
+
+    spans = F.filter(F.transform("spans", current), lambda span: span["rank"] >= 0)
+    known = ledger.select("blob", spans.alias("spans")).where(F.size("spans") > 0)
+    known = known.groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     paths = versions.select("doc_id", blob_of(F.col("text")).alias("blob"))
     none = F.array().cast("array<struct<start:long,rank:int,kind:string,end:long>>")
-    return paths.join(known.where(F.size("spans") > 0), "blob", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
+    return paths.join(known, "blob", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: list[Rule] | None = None) -> DataFrame:
@@ -105,4 +116,4 @@ def scan_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: list[R
     Null and empty texts have no spans; other columns are ignored.
     """
     fresh = cut_lineage(scan_new_blobs(docs, ledger, rules))
-    return findings(docs, fresh if ledger is None else ledger.unionByName(fresh))
+    return findings(docs, fresh if ledger is None else ledger.unionByName(fresh), rules)
