@@ -1,19 +1,22 @@
 """Find license notices by an exact set-similarity join of text blocks with notice templates.
 
 A template matches a block when the block holds at least ``threshold`` of the template's distinct
-words. The words of each template are ordered by their frequency in the whole corpus, rarest
-first. A matching block must then hold one of the first ``n - need + 1`` words (prefix filter),
-have at least ``need`` distinct words (length filter), and its first shared word must stand early
-enough for the rest to reach ``need`` (positional filter). Only blocks that pass are compared in full.
+words, among them those that name the license. All template words are ordered by their frequency in the
+whole corpus, rarest first. A matching block must then hold one of a template's first ``n - need + 1`` words
+(prefix filter), have at least ``need`` template words (length filter), and after the first word that both share,
+both must have enough words left to reach ``need`` (positional filter). Only blocks that pass are compared in full.
 
-Blocks are overlapping runs of words, so a notice is found however its lines are wrapped.
+Blocks are overlapping runs of words, twice as long as the template they are compared with, so a notice is found
+however its lines are wrapped, while its words scattered over a page are not.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,17 +27,30 @@ from clusterlab.llm.texts import ids_and_text, slices, utf8, words
 #: Phrases whose words name a license by themselves.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-#: Notices of common licenses, as (label, text).
+
+class Notice(NamedTuple):
+    """A license notice. A block must hold every word of ``names``, and none of ``others``, which name another license."""
+
+    label: str
+    text: str
+    names: str = ""
+    others: str = ""
+
+
+#: Notices and opening clauses of common licenses.
 NOTICES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("mit", "Released under the MIT License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution", "noncommercial"),
+    Notice("cc-by", "Licensed under CC BY 4.0", "cc by", "nc"),
+    Notice("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "creative commons noncommercial"),
+    Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    Notice("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general public"),
+    Notice("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    Notice("mit", "Released under the MIT License", "mit"),
+    Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
 ]
 
 
@@ -42,6 +58,10 @@ def _tokens(text: str) -> list[bytes]:
     return words(text.encode())
 
 
+def vocabulary_of(notices: list[Notice]) -> set[bytes]:
+    return {word for notice in notices for part in notice[1:] for word in _tokens(part)}
+
+
 def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """How often each word of ``vocabulary`` stands in all of ``docs``.
 
@@ -61,39 +81,57 @@ def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int
     return {bytes(row["word"]): row["n"] for row in counted.collect()}
 
 
+class Template(NamedTuple):
+    """A notice whose words are numbers, rarest first. ``size`` is its length in words, repeats included."""
+
+    label: str
+    words: list[int]
+    need: int
+    size: int
+    names: set[int]
+    others: set[int]
+
+
 class NoticeIndex:
     """Templates with frequency-ordered words, indexed by the words of their prefixes."""
 
-    def __init__(self, notices: list[tuple[str, str]], frequency: dict[bytes, int], threshold: float) -> None:
-        self.templates: list[tuple[str, list[bytes], int]] = []
-        self.prefixes: dict[bytes, list[tuple[int, int]]] = {}
-        for label, text in notices:
-            ordered = sorted(set(_tokens(text)), key=lambda w: (frequency.get(w, 0), w))
+    def __init__(self, notices: list[Notice], frequency: dict[bytes, int], threshold: float) -> None:
+        vocabulary = vocabulary_of(notices)
+        self.ranks = {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
+        self.templates: list[Template] = []
+        self.prefixes: dict[int, list[tuple[int, int]]] = {}
+        for notice in notices:
+            found, names, others = ([self.ranks[w] for w in _tokens(part)] for part in notice[1:])
+            ordered = sorted(set(found))
             need = max(1, math.ceil(threshold * len(ordered) - 1e-9))
             for place, word in enumerate(ordered[: len(ordered) - need + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((label, ordered, need))
-        self.half = max((len(_tokens(text)) for _, text in notices), default=1)
+            self.templates.append(Template(notice.label, ordered, need, len(found), set(names), set(others)))
+        self.rare = {word for word, rank in self.ranks.items() if rank in self.prefixes}
 
     def matches(self, text_words: list[bytes]) -> dict[str, float]:
         """The best containment of each label over all blocks of a text."""
-        if self.prefixes.keys().isdisjoint(text_words):
+        if self.rare.isdisjoint(text_words):
             return {}
+        places = [at for at, word in enumerate(text_words) if word in self.ranks]
+        ranks = [self.ranks[text_words[at]] for at in places]
+        first: dict[tuple[int, int], int] = {}  # the first shared word of each template and block
+        for at, rank in zip(places, ranks, strict=True):
+            for number, place in self.prefixes.get(rank, ()):
+                block = at // self.templates[number].size
+                for key in ((number, block), (number, block - 1)) if block else ((number, block),):
+                    first[key] = min(place, first.get(key, place))
         found: dict[str, float] = {}
-        blocks = {i // self.half for i, w in enumerate(text_words) if w in self.prefixes}
-        for k in sorted(blocks | {k - 1 for k in blocks if k}):
-            block = set(text_words[k * self.half : (k + 2) * self.half])
-            first: dict[int, int] = {}
-            for word in block & self.prefixes.keys():
-                for template, place in self.prefixes[word]:
-                    first[template] = min(place, first.get(template, place))
-            for template, place in first.items():
-                label, ordered, need = self.templates[template]
-                if len(block) < need or len(ordered) - place < need:
-                    continue
-                shared = sum(word in block for word in ordered[place:])
-                if shared >= need:
-                    found[label] = max(found.get(label, 0.0), shared / len(ordered))
+        for (number, block), place in first.items():
+            template = self.templates[number]
+            start = block * template.size
+            held = sorted(set(ranks[bisect_left(places, start) : bisect_left(places, start + 2 * template.size)]))
+            left = min(len(template.words) - place, 1 + len(held) - bisect_right(held, template.words[place]))
+            if len(held) < template.need or left < template.need:
+                continue
+            shared = len(set(template.words).intersection(held))
+            if shared >= template.need and template.names.issubset(held) and template.others.isdisjoint(held):
+                found[template.label] = max(found.get(template.label, 0.0), shared / len(template.words))
         return found
 
 
@@ -109,7 +147,7 @@ def phrase_starts(text_words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 def scan_licenses(
     docs: DataFrame,
-    notices: list[tuple[str, str]] | None = None,
+    notices: list[Notice] | None = None,
     phrases: dict[str, str] | None = None,
     threshold: float = 0.8,
 ) -> DataFrame:
@@ -123,9 +161,8 @@ def scan_licenses(
     """
     notices = NOTICES if notices is None else notices
     wanted = {label: _tokens(text) for label, text in (PHRASES if phrases is None else phrases).items()}
-    vocabulary = {word for _, text in notices for word in _tokens(text)}
     docs = ids_and_text(docs)
-    index = NoticeIndex(notices, word_frequencies(docs, vocabulary), threshold)
+    index = NoticeIndex(notices, word_frequencies(docs, vocabulary_of(notices)), threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
