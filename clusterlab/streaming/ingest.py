@@ -6,7 +6,8 @@ loses to a newer one by the aggregate itself). Each micro-batch emits only the k
 (``update`` mode), and ``foreachBatch`` appends them to a stored table as a partition of their
 own. The latest batch of a key holds its current row. A re-run batch replaces its partition, and
 table and checkpoint have fixed places for each input folder, so a job that stops goes on where it
-was, and one that runs again takes in only new files.
+was, and one that runs again takes in only new files. If a file that was already read is replaced or
+removed, its rows can't be taken back, so the job starts afresh in a new place.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlab.session import is_directory, stored_path
+from clusterlab.session import is_directory, path_exists, stored_path
 from clusterlab.sources import sinks
 from clusterlab.sources.tables import SCHEMAS, table_path
 
@@ -34,8 +35,29 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigge
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base_dir)
 
 
+def stream_path(spark: SparkSession, base_dir: str, table: str, name: str) -> str:
+    """Where a stream over ``table`` keeps its result ``name``: the same place as long as files are only added.
+
+    The path, size and time of the files are kept beside the result. They are listed by Spark, which doesn't open them.
+    """
+    root = stored_path(spark, base_dir, name)
+    listed = spark.read.format("binaryFile").load(table_path(base_dir, table)).select("path", "length", "modificationTime")
+    version = 0
+    if path_exists(spark, f"{root}_files"):
+        seen = spark.read.parquet(f"{root}_files")
+        version = seen.agg(F.max("version")).first()[0]
+        seen = seen.where(F.col("version") == version).drop("version")
+        if seen.exceptAll(listed).isEmpty():
+            listed = listed.exceptAll(seen)
+        else:
+            version += 1
+    if not listed.isEmpty():
+        listed.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}_files")
+    return f"{root}-{version}" if version else root
+
+
 def run_upserting_stream(
-    updates: DataFrame, keys: list[str], path: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    updates: DataFrame, keys: list[str], path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Run ``updates`` (a streaming aggregation) to the end of the available input and return the current rows.
 
@@ -50,7 +72,7 @@ def run_upserting_stream(
 
     query = (
         updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{path}_ckpt")
         .foreachBatch(each)
         .trigger(availableNow=True)
         .start()
@@ -83,7 +105,6 @@ def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stre
     """
     entries = stream_table(spark, base_dir, "term_entries")
     updates = latest_cells_stream(entries, width)
-    path = stored_path(spark, base_dir, name)
 
     def flatten(batch: DataFrame) -> DataFrame:
         return batch.select(
@@ -91,7 +112,7 @@ def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stre
             F.col("held.value").alias("value"),
         )
 
-    return run_upserting_stream(updates, ["row_id", "feature"], path, stored_path(spark, base_dir, name + "_ckpt"), flatten)
+    return run_upserting_stream(updates, ["row_id", "feature"], stream_path(spark, base_dir, "term_entries", name), flatten)
 
 
 def quarantine_stream(spark: SparkSession, base_dir: str, width: int) -> str:
@@ -100,12 +121,12 @@ def quarantine_stream(spark: SparkSession, base_dir: str, width: int) -> str:
 
     entries = stream_table(spark, base_dir, "term_entries")
     bad = entries.withColumn("reason", entry_reason(width)).where(F.col("reason").isNotNull())
-    path = stored_path(spark, base_dir, "stream_quarantine")
+    path = stream_path(spark, base_dir, "term_entries", "stream_quarantine")
     query = (
         bad.writeStream.outputMode("append")
         .format("parquet")
         .option("path", path)
-        .option("checkpointLocation", stored_path(spark, base_dir, "stream_quarantine_ckpt"))
+        .option("checkpointLocation", f"{path}_ckpt")
         .trigger(availableNow=True)
         .start()
     )

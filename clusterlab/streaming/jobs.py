@@ -11,8 +11,7 @@ from clusterlab.operators import metrics as mt
 from clusterlab.operators import preprocess as pp
 from clusterlab.operators.runs import typed_runs
 from clusterlab.plans.context import Inputs
-from clusterlab.session import stored_path
-from clusterlab.streaming.ingest import held_cells, quarantine_stream, run_upserting_stream, stream_table
+from clusterlab.streaming.ingest import held_cells, quarantine_stream, run_upserting_stream, stream_path, stream_table
 
 
 def streaming_term_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ def streaming_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = run_upserting_stream(
         latest,
         ["row_id"],
-        stored_path(spark, base_dir, "stream_labels"),
-        stored_path(spark, base_dir, "stream_labels_ckpt"),
+        stream_path(spark, base_dir, "title_labels", "stream_labels"),
         lambda b: b.select("row_id", F.col("r.label").alias("label")),
     )
     return stored.groupBy("label").agg(F.count("*").alias("n"))
@@ -58,7 +56,7 @@ def streaming_cluster_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = stream_table(spark, base_dir, "cluster_assignments")
     per_row = rows.groupBy("study", "run_key", "row_id").agg(F.max("cluster").alias("cluster"))
     stored = run_upserting_stream(
-        per_row, ["study", "run_key", "row_id"], stored_path(spark, base_dir, "stream_assign"), stored_path(spark, base_dir, "stream_assign_ckpt")
+        per_row, ["study", "run_key", "row_id"], stream_path(spark, base_dir, "cluster_assignments", "stream_assign")
     )
     return mt.cluster_counts(stored).select(
         "study", "run_key", F.col("n_rows").cast("long"), F.col("n_clusters_found").cast("long"), F.col("n_noise").cast("long")
@@ -75,8 +73,7 @@ def streaming_run_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = run_upserting_stream(
         best,
         ["study", "algorithm", "representation"],
-        stored_path(spark, base_dir, "stream_leaders"),
-        stored_path(spark, base_dir, "stream_leaders_ckpt"),
+        stream_path(spark, base_dir, "sweep_runs", "stream_leaders"),
         lambda b: b.select("study", "algorithm", "representation", "b.run_id", "b.run_seq", F.col("b.ari").alias("value")),
     )
     rank = Window.partitionBy("study").orderBy(F.desc("value"), "run_seq")
