@@ -7,7 +7,7 @@ import pytest
 from clusterlab.plans import jobs
 
 
-@pytest.mark.parametrize("name", ["adjusted_rand", "contingency_table"])
+@pytest.mark.parametrize("name", ["adjusted_rand", "contingency_table", "normalized_mutual_info"])
 def test_classes_are_joined_by_sorting(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [row_id" in plan
