@@ -67,3 +67,17 @@ def test_minibatch_models_are_independent(spark):
     labels = {r.row_id: r.cluster for r in alone.collect()}
     assert labels == {r.row_id: r.cluster for r in both.where("group = 'a'").collect()}
     assert len({(k % 3, c) for k, c in labels.items()}) == 3
+
+
+def test_each_run_is_stored_in_one_file(spark, tmp_path):
+    labels = spark.range(4000).select(
+        F.concat(F.lit("s"), F.col("id") % 2).alias("study"), F.concat(F.lit("r"), F.col("id") % 5).alias("run_key"),
+        F.col("id").alias("row_id"), (F.col("id") % 3).cast("int").alias("cluster"),
+    )
+    labels.repartition(8).write.parquet(f"{tmp_path}/cluster_assignments.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = jobs.write_cluster_assignments(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 10
