@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep study tables current as raw records arrive.
 
-Every job follows one pattern. A streaming aggregation keeps the per-key state in Spark's
-checkpointed state store (no watermark: late records are never dropped, and a late older record
-loses to a newer one by the aggregate itself). Each micro-batch emits only the keys it changed
-(``update`` mode), and ``foreachBatch`` appends them to a stored table as a partition of their
-own. The latest batch of a key holds its current row. A re-run batch replaces its partition, and
+Every job follows one pattern. What a key holds is the greatest of its records by some order (the time of a record first),
+so late records are never dropped, and a late older record loses to a newer one. ``foreachBatch`` finds the greatest record
+of each key in a micro-batch and appends it to a stored table as a partition of its own; the greatest of those is the key's
+current row. So a batch costs what its own records cost, however many came before. A re-run batch replaces its partition, and
 table and checkpoint have fixed places for each input folder, so a job that stops goes on where it
 was, and one that runs again takes in only new files. If a file that was already read is replaced or
 removed, its rows can't be taken back, so the job starts afresh in a new place.
@@ -12,9 +11,7 @@ removed, its rows can't be taken back, so the job starts afresh in a new place.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterlab.session import is_directory, path_exists, stored_path
@@ -22,14 +19,18 @@ from clusterlab.sources import sinks
 from clusterlab.sources.tables import SCHEMAS, table_path
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+# Files are taken in by batches of about this size, so that a stopped job repeats little and small files share a batch.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream over one input table's files, in file order, with the declared schema.
 
     A table stored as a folder of files is streamed file by file; a table stored as a single file
     is picked out of its folder by name.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(base_dir)
@@ -56,63 +57,34 @@ def stream_path(spark: SparkSession, base_dir: str, table: str, name: str) -> st
     return f"{root}-{version}" if version else root
 
 
-def run_upserting_stream(
-    updates: DataFrame, keys: list[str], path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Run ``updates`` (a streaming aggregation) to the end of the available input and return the current rows.
+def run_upserting_stream(records: DataFrame, keys: list[str], order: Column, path: str) -> DataFrame:
+    """Take in ``records`` to the end of the available input and return ``keys + [held]``, the greatest ``order`` of each key.
 
-    Each micro-batch appends the keys it changed as its own partition of ``path``; running a batch again replaces that
-    partition. Reading takes each key's row from its latest batch. Null keys are keys like others.
+    Each micro-batch appends what it holds for its keys as its own partition of ``path``; running a batch again replaces that
+    partition. Null keys are keys like others; ``held`` is NULL where ``order`` always is.
     """
-    spark = updates.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        sinks.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), path, ["batch"])
+        greatest = batch.groupBy(*keys).agg(F.max(order).alias("held"))
+        sinks.overwrite_partitions(greatest.withColumn("batch", F.lit(batch_id)), path, ["batch"])
 
-    query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{path}_ckpt")
-        .foreachBatch(each)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = records.writeStream.option("checkpointLocation", f"{path}_ckpt").foreachBatch(each).trigger(availableNow=True).start()
     query.awaitTermination()
-    stored = spark.read.parquet(path)
-    columns = [c for c in stored.columns if c != "batch"]
-    current = stored.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
-    return current.select(*(F.col("row")[c].alias(c) for c in columns))
+    return records.sparkSession.read.parquet(path).groupBy(*keys).agg(F.max("held").alias("held"))
 
 
-def latest_cells_stream(entries: DataFrame, width: int) -> DataFrame:
-    """Per cell, the latest valid entry seen so far (ties: larger load_id, then larger value).
+def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stream_held_cells") -> DataFrame:
+    """Stream ``term_entries`` into a stored table of held cells ``(row_id, feature, loaded_at, load_id, value)``.
 
-    Invalid entries keep their (row, feature) key with no held value, so that a row whose entries
-    are all invalid is still a row of the matrix.
+    A cell holds its latest valid entry (ties: larger load_id, then larger value). ``value`` is NULL for a key with no valid
+    entry, so that a row whose entries are all invalid is still a row of the matrix; a held 0 means an emptied cell.
     """
     from clusterlab.operators.matrix import entry_reason
 
-    valid = entry_reason(width).isNull()
-    return entries.groupBy("row_id", "feature").agg(
-        F.max(F.when(valid, F.struct("loaded_at", "load_id", "value"))).alias("held")
-    )
-
-
-def held_cells(spark: SparkSession, base_dir: str, width: int, name: str = "stream_cells") -> DataFrame:
-    """Stream ``term_entries`` into a stored table of held cells ``(row_id, feature, loaded_at, load_id, value)``.
-
-    ``value`` is NULL for a key with no valid entry; a held 0 means an emptied cell.
-    """
     entries = stream_table(spark, base_dir, "term_entries")
-    updates = latest_cells_stream(entries, width)
-
-    def flatten(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "row_id", "feature", F.col("held.loaded_at").alias("loaded_at"), F.col("held.load_id").alias("load_id"),
-            F.col("held.value").alias("value"),
-        )
-
-    return run_upserting_stream(updates, ["row_id", "feature"], stream_path(spark, base_dir, "term_entries", name), flatten)
+    latest = F.when(entry_reason(width).isNull(), F.struct("loaded_at", "load_id", "value"))
+    stored = run_upserting_stream(entries, ["row_id", "feature"], latest, stream_path(spark, base_dir, "term_entries", name))
+    return stored.select("row_id", "feature", "held.loaded_at", "held.load_id", "held.value")
 
 
 def quarantine_stream(spark: SparkSession, base_dir: str, width: int) -> str:

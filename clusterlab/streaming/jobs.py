@@ -28,7 +28,7 @@ def streaming_term_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_column_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-column non-empty row counts of the matrix kept by the stream of entries."""
     inp = Inputs(spark, base_dir)
-    stored = held_cells(spark, base_dir, inp.width, "stream_activity_cells")
+    stored = held_cells(spark, base_dir, inp.width, "stream_held_activity_cells")
     cells = stored.where(F.col("value").isNotNull() & (F.col("value") != 0.0))
     counts = cells.groupBy("feature").agg(F.count("*").alias("rows"))
     return inp.feature_terms.select("feature").join(counts, "feature", "left").select(
@@ -39,26 +39,17 @@ def streaming_column_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per current class as catalogue records stream in; a later record moves its row."""
     records = stream_table(spark, base_dir, "title_labels")
-    latest = records.groupBy("row_id").agg(
-        F.max(F.struct(F.col("updated_at"), normalize_label("label").alias("label"), F.col("title"))).alias("r")
-    )
-    stored = run_upserting_stream(
-        latest,
-        ["row_id"],
-        stream_path(spark, base_dir, "title_labels", "stream_labels"),
-        lambda b: b.select("row_id", F.col("r.label").alias("label")),
-    )
-    return stored.groupBy("label").agg(F.count("*").alias("n"))
+    latest = F.struct(F.col("updated_at"), normalize_label("label").alias("label"), F.col("title"))
+    stored = run_upserting_stream(records, ["row_id"], latest, stream_path(spark, base_dir, "title_labels", "stream_held_labels"))
+    return stored.groupBy("held.label").agg(F.count("*").alias("n"))
 
 
 def streaming_cluster_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cluster and noise counts per label file as assignment rows stream in; repeats count once."""
     rows = stream_table(spark, base_dir, "cluster_assignments")
-    per_row = rows.groupBy("study", "run_key", "row_id").agg(F.max("cluster").alias("cluster"))
-    stored = run_upserting_stream(
-        per_row, ["study", "run_key", "row_id"], stream_path(spark, base_dir, "cluster_assignments", "stream_assign")
-    )
-    return mt.cluster_counts(stored).select(
+    path = stream_path(spark, base_dir, "cluster_assignments", "stream_held_clusters")
+    stored = run_upserting_stream(rows, ["study", "run_key", "row_id"], F.col("cluster"), path)
+    return mt.cluster_counts(stored.withColumnRenamed("held", "cluster")).select(
         "study", "run_key", F.col("n_rows").cast("long"), F.col("n_clusters_found").cast("long"), F.col("n_noise").cast("long")
     )
 
@@ -67,15 +58,10 @@ def streaming_run_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best-by-ARI run per study, algorithm and representation, kept current as metrics rows stream in."""
     raw = stream_table(spark, base_dir, "sweep_runs")
     typed = typed_runs(raw).where(F.col("ari").isNotNull())
-    best = typed.groupBy("study", "algorithm", "representation").agg(
-        F.max(F.struct(F.col("ari"), (-F.col("run_seq")).alias("neg_seq"), F.col("run_id"), F.col("run_seq"))).alias("b")
-    )
-    stored = run_upserting_stream(
-        best,
-        ["study", "algorithm", "representation"],
-        stream_path(spark, base_dir, "sweep_runs", "stream_leaders"),
-        lambda b: b.select("study", "algorithm", "representation", "b.run_id", "b.run_seq", F.col("b.ari").alias("value")),
-    )
+    best = F.struct(F.col("ari"), (-F.col("run_seq")).alias("neg_seq"), F.col("run_id"), F.col("run_seq"))
+    path = stream_path(spark, base_dir, "sweep_runs", "stream_held_leaders")
+    stored = run_upserting_stream(typed, ["study", "algorithm", "representation"], best, path)
+    stored = stored.select("study", "algorithm", "representation", "held.run_id", "held.run_seq", F.col("held.ari").alias("value"))
     rank = Window.partitionBy("study").orderBy(F.desc("value"), "run_seq")
     return stored.select(
         "study", "algorithm", "representation", "run_id", "run_seq", "value", F.row_number().over(rank).cast("int").alias("rank")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from clusterlab.session import stored_path
 from clusterlab.streaming import jobs as streams
 
 
@@ -31,3 +33,13 @@ def test_added_and_replaced_files(spark, tmp_path):
     assert counts(spark, tmp_path) == {"western": 1, "comedy": 1}
     write_titles(folder / "c.parquet", {7: "western", 8: "western"})
     assert counts(spark, tmp_path) == {"western": 2, "comedy": 1}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    folder = tmp_path / "title_labels.parquet"
+    folder.mkdir()
+    for k in range(6):
+        write_titles(folder / f"{k}.parquet", {k: "horror"})
+    assert counts(spark, tmp_path) == {"horror": 6}
+    stored = stored_path(spark, str(tmp_path), "stream_held_labels").removeprefix("file:")
+    assert [name for name in os.listdir(stored) if name.startswith("batch=")] == ["batch=0"]
