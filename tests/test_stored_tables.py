@@ -81,3 +81,10 @@ def test_each_run_is_stored_in_one_file(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert stored.count() == 4000 and len(stored.inputFiles()) == 10
+
+
+@pytest.mark.parametrize("name, table", [("streaming_cluster_counts", "stream_held_clusters")])
+def test_files_of_a_stream_share_a_batch(spark, split_dir, name, table):
+    getattr(streams, name)(spark, split_dir)
+    stored = stored_path(spark, split_dir, table).removeprefix("file:")
+    assert [folder for folder in os.listdir(stored) if folder.startswith("batch=")] == ["batch=0"]
