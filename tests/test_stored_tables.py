@@ -83,7 +83,7 @@ def test_each_run_is_stored_in_one_file(spark, tmp_path):
     assert stored.count() == 4000 and len(stored.inputFiles()) == 10
 
 
-@pytest.mark.parametrize("name, table", [("streaming_cluster_counts", "stream_held_clusters")])
+@pytest.mark.parametrize("name, table", [("streaming_cluster_counts", "stream_held_clusters"), ("streaming_run_leaderboard", "stream_held_leaders")])
 def test_files_of_a_stream_share_a_batch(spark, split_dir, name, table):
     getattr(streams, name)(spark, split_dir)
     stored = stored_path(spark, split_dir, table).removeprefix("file:")
