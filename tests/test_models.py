@@ -100,3 +100,16 @@ def test_mixture_component_without_rows_has_no_weight(spark):
     assert found[1].weight == 0.0 and labels.where("cluster = 1").count() == 0
     assert found[0].ll == pytest.approx(loglik, abs=1e-9) and found[0].converged == settled
     assert [r.weight for r in found] == pytest.approx(weights, abs=1e-3)
+
+
+def test_sparse_kmeans_matches_dense(spark):
+    values = np.random.default_rng(3).integers(0, 4, (40, 6)) * 1.0
+    values[5] = 0
+    rows = [("s", i, np.flatnonzero(v).tolist(), v[v > 0].tolist(), v.tolist()) for i, v in enumerate(values)]
+    points = spark.createDataFrame(rows, "study string, row_id long, indices array<int>, values array<double>, features array<double>")
+    sparse, centres = km.kmeans_fixed_start(points.drop("features"), dense=False, width=6)
+    dense, _ = km.kmeans_fixed_start(points.select("study", "row_id", "features"))
+    assert sorted(map(tuple, sparse.collect())) == sorted(map(tuple, dense.collect()))
+    assert centres.count() == 17
+    # Cells of the rows stay in their blocks: only sums by cluster are shuffled.
+    assert "Generate explode" not in sparse._jdf.queryExecution().executedPlan().toString()
