@@ -94,3 +94,14 @@ def test_seeded_starts_are_as_tight_as_the_fixed_ones(spark):
         c = np.array([r.c for r in fixed.where(F.col("k") == k).collect()])
         inertia = ((x[:, None] - c) ** 2).sum(axis=2).min(axis=1).sum()
         assert found["big", k].inertia <= 1.25 * inertia
+
+
+def test_studies_are_fitted_together_and_keep_their_own_runs(spark):
+    grid = sweep.grid_frame(spark).where("representation = 'svd_20' AND algorithm IN ('agglomerative', 'gmm')")
+    wanted = grid.crossJoin(spark.createDataFrame([("a",), ("b",)], "study string")).where("study = 'a' OR param_n_clusters = 3")
+    fits = sweep._fits(wanted)
+    assert len(fits) == len(sweep._fits(wanted.where("study = 'a'"))) == 5  # one Ward tree, and a mixture for each k
+    tree = next(fit for fit in fits if fit.algorithm == "agglomerative")
+    labels = spark.createDataFrame([(g, k) for g in "ab" for k in tree.k_values], "group string, k int").selectExpr("*", "CAST(NULL AS DOUBLE) eps", "CAST(NULL AS INT) min_samples")
+    found = sweep.of_runs(labels, sweep._runs_of(tree, wanted), "k").collect()
+    assert sorted((r.study, r.k) for r in found) == [("a", 2), ("a", 3), ("a", 5), ("a", 7), ("b", 3)]
