@@ -105,3 +105,9 @@ def test_studies_are_fitted_together_and_keep_their_own_runs(spark):
     labels = spark.createDataFrame([(g, k) for g in "ab" for k in tree.k_values], "group string, k int").selectExpr("*", "CAST(NULL AS DOUBLE) eps", "CAST(NULL AS INT) min_samples")
     found = sweep.of_runs(labels, sweep._runs_of(tree, wanted), "k").collect()
     assert sorted((r.study, r.k) for r in found) == [("a", 2), ("a", 3), ("a", 5), ("a", 7), ("b", 3)]
+
+
+def test_small_groups_keep_tasks_of_their_own(spark):
+    points = spark.range(400).select((F.col("id") % 40).alias("group"), F.col("id").alias("row_id"), F.array(F.col("id") * 1.0).alias("features"))
+    rows = minibatch.Blocks(points, None).rows
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
