@@ -111,3 +111,15 @@ def test_small_groups_keep_tasks_of_their_own(spark):
     points = spark.range(400).select((F.col("id") % 40).alias("group"), F.col("id").alias("row_id"), F.array(F.col("id") * 1.0).alias("features"))
     rows = minibatch.Blocks(points, None).rows
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
+def test_mixture_sums_travel_as_triangles_and_factors_are_whole(spark):
+    x = np.random.default_rng(3).normal(size=(200, 3)) @ np.array([[2.0, 0.5, 0.1], [0.0, 1.0, 0.7], [0.0, 0.0, 0.4]])
+    rows = [("s", "r", i, v.tolist()) for i, v in enumerate(x)]
+    points = spark.createDataFrame(rows, "study string, representation string, row_id long, features array<double>")
+    starts = points.select("study", "representation", F.lit(1).alias("k"), "row_id", F.lit(0).alias("cluster"))
+    start = starts.join(points, ["study", "representation", "row_id"]).toPandas()
+    assert len(gmm._start_kernel(start)["sxx"][0]) == 6
+    _, params = gmm.gaussian_mixture(points, starts)
+    factor = np.reshape(params.first().prec, (3, 3))
+    assert np.allclose(factor @ factor.T @ (np.cov(x.T, bias=True) + gmm.REG_COVAR * np.eye(3)), np.eye(3))
