@@ -46,7 +46,7 @@ def pair_rows(blocked: DataFrame) -> DataFrame:
         "*",
         F.least("blk", "partner").alias("lo"),
         F.greatest("blk", "partner").alias("hi"),
-    ).drop("partner", "n_blocks")
+    ).drop("partner")
 
 
 def _cut_along(points: DataFrame, keys: list[str], axis: int, finest: int, name: str) -> DataFrame:
@@ -122,7 +122,7 @@ def run_pairs(
     """Apply ``kernel`` to every block pair of every group, or to those of ``partners`` (see ``near_blocks``).
 
     The kernel receives the rows of both blocks (column ``blk`` says which; ``lo == hi`` means a
-    block paired with itself) and returns rows of ``schema``.
+    block paired with itself) and returns rows of ``schema``. Without ``partners``, ``n_blocks`` has the blocks of the group.
     """
     ship_package(points.sparkSession)
     if partners is None:
